@@ -13,7 +13,19 @@ CRIMES_DDL = (
     "outcome_category STRING, outcome_date STRING, scraped_at TIMESTAMP, "
     "source_endpoint STRING, source_month STRING"
 )
-CRIMES_SCHEMA = T.StructType.fromDDL(CRIMES_DDL)
+_S, _L, _I, _D, _F, _TS = (T.StringType(), T.LongType(), T.IntegerType(), T.DateType(), T.DoubleType(),
+                           T.TimestampType())
+
+
+def _struct(fields: list[tuple[str, T.DataType]]) -> T.StructType:
+    return T.StructType([T.StructField(n, t, True) for n, t in fields])
+
+
+CRIMES_SCHEMA = _struct([
+    ("persistent_id", _S), ("api_id", _L), ("category", _S), ("category_name", _S), ("crime_month", _S),
+    ("crime_date", _D), ("postcode_district", _S), ("street_name", _S), ("street_id", _L), ("latitude", _F),
+    ("longitude", _F), ("location_type", _S), ("outcome_category", _S), ("outcome_date", _S),
+    ("scraped_at", _TS), ("source_endpoint", _S), ("source_month", _S)])
 CRIMES_COLUMNS = [f.name for f in CRIMES_SCHEMA.fields]
 # The sixteen columns of exports and relational copies (no source_month).
 EXPORT_COLUMNS = CRIMES_COLUMNS[:-1]
@@ -23,10 +35,13 @@ SCRAPE_RUNS_DDL = (
     "completed_at TIMESTAMP, status STRING, records_found INT, records_written INT, "
     "error_message STRING"
 )
-SCRAPE_RUNS_SCHEMA = T.StructType.fromDDL(SCRAPE_RUNS_DDL)
+SCRAPE_RUNS_SCHEMA = _struct([
+    ("run_id", _S), ("target_month", _S), ("postcode_district", _S), ("started_at", _TS), ("completed_at", _TS),
+    ("status", _S), ("records_found", _I), ("records_written", _I), ("error_message", _S)])
 
 REJECTS_DDL = "source_month STRING, line_no INT, reason STRING, line STRING, archive STRING, member STRING"
-REJECTS_SCHEMA = T.StructType.fromDDL(REJECTS_DDL)
+REJECTS_SCHEMA = _struct([("source_month", _S), ("line_no", _I), ("reason", _S), ("line", _S),
+                          ("archive", _S), ("member", _S)])
 
 STREET_LINES_DDL = "archive STRING, published_at TIMESTAMP, member STRING, line_no INT, line STRING"
 
@@ -37,7 +52,8 @@ API_PAYLOADS_DDL = (
 )
 
 QUARANTINE_DDL = "payload_id BIGINT, reason STRING, http_status INT, body STRING, fetched_at TIMESTAMP"
-QUARANTINE_SCHEMA = T.StructType.fromDDL(QUARANTINE_DDL)
+QUARANTINE_SCHEMA = _struct([("payload_id", _L), ("reason", _S), ("http_status", _I), ("body", _S),
+                             ("fetched_at", _TS)])
 
 API_INCIDENT_DDL = (
     "payload_id BIGINT, position INT, category STRING, persistent_id STRING, id STRING, "
