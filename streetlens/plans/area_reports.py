@@ -9,6 +9,8 @@ a handful of rows before any shuffle or distance test.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -340,3 +342,26 @@ UNRESOLVED_POSTCODES_SQL = f"""WITH {PROBES_SQL}
 SELECT normalised, count(DISTINCT request_id) AS requests, min(requested_at) AS first_requested_at,
        max(requested_at) AS last_requested_at, bool_or(g_matched IS NOT NULL) AS in_gazetteer
 FROM geo WHERE NOT found GROUP BY normalised"""
+
+
+# ---- user-drawn areas ----------------------------------------------------------
+
+def crimes_in_polygon_job(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """Default month: the newest well-formed source month of the stored table."""
+    from ..operators.polygons import crimes_in_polygon
+    crimes, areas = tables(spark, data_dir, "crimes", "custom_areas")
+    if month is None:
+        as_of = resolve_as_of(crimes, None)
+        month = (as_of.replace(day=1) - dt.timedelta(days=1)).strftime("%Y-%m")
+    return crimes_in_polygon(crimes, areas, month)
+
+
+def area_category_breakdown_job(spark: SparkSession, data_dir: str, as_of=None, months: int = 12) -> DataFrame:
+    from ..operators.polygons import area_category_breakdown
+    crimes, areas = tables(spark, data_dir, "crimes", "custom_areas")
+    return area_category_breakdown(crimes, areas, resolve_as_of(crimes, as_of), months)
+
+
+def invalid_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ..operators.polygons import invalid_areas
+    return invalid_areas(tables(spark, data_dir, "custom_areas")[0])
