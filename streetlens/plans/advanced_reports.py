@@ -132,3 +132,34 @@ def district_crime_forecast_job(spark: SparkSession, data_dir: str, horizon: int
     last = (as_of.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
     first = (last.replace(day=1) - dt.timedelta(days=31 * (history_months - 1))).replace(day=1)
     return district_crime_forecast(crimes, horizon, history_months, first, last)
+
+
+# ---- reference SQL (DuckDB) ----------------------------------------------------
+
+def _nearest_sql() -> str:
+    from .sql_common import haversine_sql
+    return f"""WITH g AS (
+  SELECT postcode, latitude AS glat, longitude AS glng FROM gazetteer
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND isfinite(latitude) AND isfinite(longitude)
+),
+n AS (
+  SELECT DISTINCT latitude, longitude FROM crimes
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND isfinite(latitude) AND isfinite(longitude)
+),
+d AS (
+  SELECT n.latitude, n.longitude, g.postcode, {haversine_sql('n.latitude', 'n.longitude', 'g.glat', 'g.glng')} AS dist
+  FROM n, g
+),
+best AS (
+  SELECT latitude, longitude, postcode AS nearest_postcode, dist AS distance_m FROM (
+    SELECT *, row_number() OVER (PARTITION BY latitude, longitude ORDER BY dist, postcode) AS r FROM d) WHERE r = 1
+)
+SELECT c.persistent_id, c.api_id, c.category, c.category_name, c.crime_month, c.crime_date,
+  CASE WHEN b.nearest_postcode IS NOT NULL THEN split_part(b.nearest_postcode, ' ', 1) ELSE c.postcode_district END
+    AS postcode_district,
+  c.street_name, c.street_id, c.latitude, c.longitude, c.location_type, c.outcome_category, c.outcome_date,
+  c.scraped_at, c.source_endpoint, c.source_month, b.nearest_postcode, b.distance_m
+FROM crimes c LEFT JOIN best b ON b.latitude = c.latitude AND b.longitude = c.longitude"""
+
+
+ASSIGN_NEAREST_DISTRICT_SQL = _nearest_sql()

@@ -365,3 +365,9 @@ def area_category_breakdown_job(spark: SparkSession, data_dir: str, as_of=None,
 def invalid_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from ..operators.polygons import invalid_areas
     return invalid_areas(tables(spark, data_dir, "custom_areas")[0])
+
+
+WATCHLIST_COUNTS_SQL = f"""WITH {PROBES_SQL}, {FINITE_CRIMES_SQL}
+SELECT p.postcode, fc.crime_month, count(*) AS total
+FROM probes p JOIN fc ON {haversine_sql('p.plat', 'p.plng', 'fc.latitude', 'fc.longitude')} <= 500
+GROUP BY p.postcode, fc.crime_month"""
