@@ -21,7 +21,10 @@ from ..session import cut_lineage
 from .broadcast import broadcast_if_small
 from .spatial import finite_points
 
-BASE_CELL_DEG = 0.01
+# Grid levels as the number of longitude columns around the globe: each level
+# divides 360 degrees exactly (so columns wrap cleanly at +-180) and is 2 to 5
+# times coarser than the one before, from 0.01 degree cells to one cell.
+LEVEL_COLUMNS = (36000, 18000, 9000, 4500, 2250, 1125, 375, 125, 25, 5, 1)
 
 
 def _bound_m(lat, cell_deg: float):
@@ -34,7 +37,7 @@ def _bound_m(lat, cell_deg: float):
     return F.least(F.lit(EARTH_RADIUS_M * c), lng_bound)
 
 
-def nearest_points(nodes: DataFrame, gazetteer: DataFrame, base_deg: float = BASE_CELL_DEG) -> DataFrame:
+def nearest_points(nodes: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """(latitude, longitude, nearest_postcode, distance_m) for every distinct
     finite node; ties go to the smallest postcode text. Gazetteer rows without
     both coordinates are ignored."""
@@ -42,18 +45,18 @@ def nearest_points(nodes: DataFrame, gazetteer: DataFrame, base_deg: float = BAS
                                            F.col("longitude").alias("g_lng")))
     pending = cut_lineage(finite_points(nodes).select("latitude", "longitude").distinct())
     found = []
-    level = 0
-    while True:
-        c = base_deg * (2 ** level)
-        n_cols = max(1, int(math.ceil(360.0 / c)))
-        last = c >= 360.0
-        gcells = gaz.select("*", F.floor(F.col("g_lat") / c).alias("_cy"), F.floor(F.col("g_lng") / c).alias("_cx"))
-        offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
+    for n_cols in LEVEL_COLUMNS:
+        c = 360.0 / n_cols
+        last = n_cols == 1
         half = n_cols // 2
+        wrap = lambda x: F.pmod(x + half, F.lit(n_cols)) - half
+        gcells = gaz.select("*", F.floor(F.col("g_lat") / c).alias("_cy"),
+                            wrap(F.floor(F.col("g_lng") / c)).alias("_cx"))
+        offsets = F.array(*[F.lit(i) for i in (-1, 0, 1)])
         ncells = (pending
                   .withColumn("_cy", F.explode(F.transform(offsets, lambda d: F.floor(F.col("latitude") / c) + d)))
                   .withColumn("_cx", F.explode(F.array_distinct(F.transform(
-                      offsets, lambda d: F.pmod(F.floor(F.col("longitude") / c) + d + half, F.lit(n_cols)) - half)))))
+                      offsets, lambda d: wrap(F.floor(F.col("longitude") / c) + d))))))
         joined = ncells.join(gcells, ["_cy", "_cx"])
         dist = haversine_m(F.col("latitude"), F.col("longitude"), F.col("g_lat"), F.col("g_lng"))
         best = (joined.withColumn("_d", dist).groupBy("latitude", "longitude")
@@ -69,7 +72,6 @@ def nearest_points(nodes: DataFrame, gazetteer: DataFrame, base_deg: float = BAS
                                            "left_anti"))
         if pending.limit(1).count() == 0:
             break
-        level += 1
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
