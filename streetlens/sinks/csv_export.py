@@ -2,9 +2,9 @@
 
 Spark writes one folder per source_month (partitioned write, one task per
 month after repartitioning on it); each folder's single part file is then
-renamed to crimes_<label>_<month>.csv next to the others. Every field is
-quoted with inner quotes doubled, NULL is an empty field, and nothing is
-trimmed.
+renamed to crimes_<label>_<month>.csv next to the others. Every value is
+double-quoted with inner quotes doubled, NULL is an empty unquoted field, and
+nothing is trimmed.
 """
 
 from __future__ import annotations
@@ -16,11 +16,25 @@ from ..schemas import AUDIT_DISTRICT, CRIMES_SCHEMA, EXPORT_COLUMNS
 from ..session import fresh_dir
 from .store import escape_partition_value
 
-CSV_OPTIONS = {
-    "quoteAll": "true", "quote": '"', "escape": '"', "nullValue": "",
-    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss", "encoding": "UTF-8",
-}
+# Reading options: a quoted empty field is '' and an unquoted empty field is
+# NULL; U+0000 never occurs in a field, so no text is mistaken for NULL.
+CSV_READ_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": "",
+                    "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+                    "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss",
+                    "encoding": "UTF-8", "header": "true"}
+
+
+def csv_field(c: str, dtype: str):
+    """A value as a CSV field: double-quoted with inner quotes doubled; NULL is
+    an empty, unquoted field (so it stays distinct from '')."""
+    col = F.col(c)
+    if dtype == "timestamp":
+        text = F.date_format(col, "yyyy-MM-dd'T'HH:mm:ss")
+    elif dtype == "date":
+        text = F.date_format(col, "yyyy-MM-dd")
+    else:
+        text = col.cast("string")
+    return F.coalesce(F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"')), F.lit(""))
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,26 +55,35 @@ def _replace(spark: SparkSession, src, dst) -> None:
 
 def export_csv(crimes: DataFrame, out_dir: str, label: str = AUDIT_DISTRICT, header: bool = True) -> DataFrame:
     """Write crimes_<label>_<month>.csv per source_month into ``out_dir``,
-    replacing files of the same name. Returns (file_name, rows)."""
+    replacing files of the same name. Returns (file_name, rows).
+
+    Lines are formatted by column expressions and written as text, one task
+    per month; the header line sorts first within each month's partition.
+    """
     spark = crimes.sparkSession
-    cols = [F.col(c).cast("string") if c not in ("crime_date", "scraped_at") else F.col(c) for c in EXPORT_COLUMNS]
-    rows = crimes.select(*cols, "source_month")
-    counts = rows.groupBy("source_month").agg(F.count(F.lit(1)).alias("rows")).collect()
+    types = dict(crimes.dtypes)
+    line = F.concat_ws(",", *[csv_field(c, types[c]) for c in EXPORT_COLUMNS])
+    data = crimes.select("source_month", F.lit(1).alias("_k"), line.alias("value"))
+    counts = data.groupBy("source_month").agg(F.count(F.lit(1)).alias("rows")).collect()
     if not counts:
         return spark.createDataFrame([], "file_name string, rows bigint")
+    if header:
+        head = ",".join(f'"{c}"' for c in EXPORT_COLUMNS)
+        heads = data.select("source_month").distinct().select("source_month", F.lit(0).alias("_k"),
+                                                               F.lit(head).alias("value"))
+        data = heads.unionByName(data)
     staging = fresh_dir(spark, "csv-staging")
-    (rows.repartition("source_month").write.partitionBy("source_month")
-     .options(**CSV_OPTIONS).option("header", str(header).lower()).csv(staging))
+    (data.repartition("source_month").sortWithinPartitions("source_month", "_k")
+     .select("source_month", "value").write.partitionBy("source_month").text(staging))
     fs, jvm = _fs(spark, out_dir)
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(out_dir))
     result = []
     for r in counts:
         month = r["source_month"]
         folder = jvm.org.apache.hadoop.fs.Path(f"{staging}/source_month={escape_partition_value(spark, month)}")
-        parts = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith("part-")]
+        parts = [st.getPath() for st in fs.listStatus(folder) if st.getPath().getName().startswith("part-")]
         name = f"crimes_{label}_{month}.csv"
-        target = jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}")
-        _replace(spark, parts[0], target)
+        _replace(spark, parts[0], jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}"))
         result.append((name, int(r["rows"])))
     fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
     return spark.createDataFrame(result, "file_name string, rows bigint")
@@ -71,7 +94,7 @@ def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     comes from each file's name."""
     schema = CRIMES_SCHEMA.fields[:-1]
     from pyspark.sql import types as T
-    df = (spark.read.schema(T.StructType(schema)).options(**CSV_OPTIONS).option("header", "true")
+    df = (spark.read.schema(T.StructType(schema)).options(**CSV_READ_OPTIONS)
           .option("pathGlobFilter", "crimes_*.csv").csv(path))
     name = F.element_at(F.split(F.col("_metadata.file_name"), "_"), -1)
     return df.withColumn("source_month", F.regexp_replace(name, r"\.csv$", ""))
