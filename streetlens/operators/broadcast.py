@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +16,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
     The row count is measured (one small job), so the broadcast side has a
     proven bound; larger inputs are returned unmarked and join by shuffle, where
-    adaptive execution still splits skewed partitions.
+    adaptive execution still splits skewed partitions. A small side stays
+    cached (it is at most ``max_rows`` rows) so the join does not recompute it.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.limit(max_rows + 1).count()
+    if n <= max_rows:
+        # the measured rows are reused for the broadcast instead of recomputed
+        kept.count()
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df

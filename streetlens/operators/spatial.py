@@ -19,6 +19,9 @@ from .broadcast import broadcast_if_small
 
 # Default grid: 0.01 degree cells (about 1.1 km north-south).
 CELL_DEG = 0.01
+# Tolerance added to the bounding box so rounding never drops a point that the
+# exact distance test would keep.
+BOX_SLACK_DEG = 1e-9
 
 
 def finite_points(df: DataFrame, lat: str = "latitude", lng: str = "longitude") -> DataFrame:
@@ -46,6 +49,8 @@ def probe_cells(probes: DataFrame, lat: str, lng: str, radius: Column, cell_deg:
     wrapped = F.array_distinct(F.transform(
         F.sequence(lo_x, hi_x), lambda x: (F.pmod(x + half, F.lit(n_cols)) - half).cast("long")))
     return (probes
+            .withColumn("_dlat", dlat)
+            .withColumn("_dlng", F.when(~all_x, dlng))
             .withColumn("_cy", F.explode(F.sequence(lo_y, hi_y)))
             .withColumn("_cx", F.explode(wrapped)))
 
@@ -70,9 +75,13 @@ def within_radius(points: DataFrame, probes: DataFrame, radius, *,
     for pc, qc in (extra_keys or []):
         cond.append(pts[pc] == cells[qc])
     joined = pts.join(cells, cond).drop(pts["_cy"]).drop(pts["_cx"]).drop(cells["_cy"]).drop(cells["_cx"])
+    # cheap bounding-box test first; the trigonometry runs only inside the box
+    dlng = F.abs(F.col(point_lng) - F.col(probe_lng))
+    in_box = ((F.abs(F.col(point_lat) - F.col(probe_lat)) <= F.col("_dlat") + BOX_SLACK_DEG)
+              & (F.col("_dlng").isNull() | (F.least(dlng, 360.0 - dlng) <= F.col("_dlng") + BOX_SLACK_DEG)))
     dist = haversine_m(F.col(probe_lat), F.col(probe_lng), F.col(point_lat), F.col(point_lng))
-    return (joined.withColumn(distance_col, dist)
-            .where(F.col(distance_col) <= F.col("_radius")).drop("_radius"))
+    return (joined.where(in_box).withColumn(distance_col, dist)
+            .where(F.col(distance_col) <= F.col("_radius")).drop("_radius", "_dlat", "_dlng"))
 
 
 def probes_renamed(probes: DataFrame, lat: str = "latitude", lng: str = "longitude") -> DataFrame:

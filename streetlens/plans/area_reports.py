@@ -371,3 +371,7 @@ WATCHLIST_COUNTS_SQL = f"""WITH {PROBES_SQL}, {FINITE_CRIMES_SQL}
 SELECT p.postcode, fc.crime_month, count(*) AS total
 FROM probes p JOIN fc ON {haversine_sql('p.plat', 'p.plng', 'fc.latitude', 'fc.longitude')} <= 500
 GROUP BY p.postcode, fc.crime_month"""
+
+
+def area_summary_documents_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
+    return area_summary_documents(area_summary_job(spark, data_dir, as_of))

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from ..functions.text import trim_controls
 from ..operators.broadcast import broadcast_if_small
-from ..operators.street_rows import split_street_rows, street_rows_pipeline, validate_street_rows
+from ..operators.street_rows import (normalise_street_rows, split_street_rows, street_rows_pipeline,
+                                     validate_street_rows)
 from ..schemas import CRIMES_COLUMNS, REJECTS_SCHEMA, SCRAPE_RUNS_SCHEMA, STREET_FILE_SUFFIX
-from ..session import fresh_dir
+from ..session import cut_lineage, fresh_dir
 from ..sinks.audit import append_audit, audit_row, now_utc
 from ..sinks.crimes_table import write_crimes_table
 from ..sinks.store import (Store, escape_partition_value, list_dirs, read_crimes_table, read_parquet_or_empty,
@@ -97,7 +98,12 @@ def load_months(lines: DataFrame, months: DataFrame, store: Store, scraped_at=No
     if files is None:
         files = latest_issue_files(lines, suffix).where(F.col("source_month").isin(month_list))
     month_lines = month_file_lines(lines, files)
-    accepted, rejected = street_rows_pipeline(month_lines, scraped_at)
+    # validated lines are materialised once in the checkpoint folder: the table
+    # write, the reject quarantine and the counts all read them from there
+    checked = cut_lineage(validate_street_rows(split_street_rows(month_lines, keep_line=True)))
+    accepted = normalise_street_rows(checked.where("status = 'accepted'"), scraped_at)
+    rejected = checked.where("status = 'rejected'").select(
+        "source_month", "line_no", "reason", "line", "archive", "member")
     started = now_utc()
     results: dict[str, tuple[str, str | None]] = {}
     try:
