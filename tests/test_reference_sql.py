@@ -32,11 +32,9 @@ def test_matches_reference_sql(spark, module, name):
     assert_same_rows(df, getattr(module, f"{name.upper()}_SQL"), data)
 
 
-@pytest.mark.parametrize("name", ["category_breakdown", "district_scorecard", "district_yoy_trend",
-                                  "late_reported_incidents", "duplicate_incident_report"])
-def test_odd_tables(spark, name):
-    module = area_reports if name == "category_breakdown" else (
-        quality_reports if name in ("late_reported_incidents", "duplicate_incident_report") else district_reports)
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_odd_tables(spark, module, name):
+    """The same comparison on the small copy with nulls, repeated rows and keys."""
     data = sf_dir("0.01").replace("sf0.01", "odd")
     df = getattr(module, f"{name}_job")(spark, data)
     assert_same_rows(df, getattr(module, f"{name.upper()}_SQL"), data)
