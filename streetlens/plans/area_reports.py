@@ -77,7 +77,11 @@ def area_summary(crimes: DataFrame, requests: DataFrame, gazetteer: DataFrame, a
     combos = (req.where("found").select("matched", "latitude", "longitude", "radius_metres", "months_analysed")
               .dropDuplicates(["matched", "radius_metres", "months_analysed"])
               .withColumnRenamed("latitude", "probe_lat").withColumnRenamed("longitude", "probe_lng"))
-    nodes = node_counts(crimes, ["category_name", "crime_month", "crime_date"])
+    # the longest requested window bounds the rows any request can count, so
+    # that filter reaches the scan (and prunes date partitions of a stored table)
+    longest = req.agg(F.max("months_analysed").alias("m")).collect()[0]["m"]
+    window = in_trailing_window("crime_date", as_of, int(longest)) if longest is not None else F.lit(False)
+    nodes = node_counts(crimes, ["category_name", "crime_month", "crime_date"], window)
     near = within_radius(nodes, combos, F.col("radius_metres"))
     near = near.where(in_trailing_window("crime_date", as_of, F.col("months_analysed")))
     keys = ["matched", "radius_metres", "months_analysed"]
