@@ -352,3 +352,47 @@ FROM sf WHERE line IS NOT NULL AND NOT regexp_matches(line, '^[ \t\n\x0B\f\r]*$'
 
 SELECT_LAST_MONTHS_SQL = f"""WITH {_STREET_FILES_SQL}
 SELECT DISTINCT source_month FROM sf ORDER BY source_month DESC LIMIT 24"""
+
+_LATEST_DATA_LINES_SQL = f"""WITH {_STREET_FILES_SQL},
+files AS (SELECT DISTINCT archive, member, published_at, source_month FROM sf),
+latest AS (
+  SELECT archive, member FROM (
+    SELECT *, row_number() OVER (PARTITION BY source_month ORDER BY published_at DESC, archive DESC, member DESC) AS r
+    FROM files) WHERE r = 1
+),
+num AS (
+  SELECT sf.source_month, sf.line,
+    CAST(row_number() OVER (PARTITION BY sf.archive, sf.member ORDER BY sf.line_no) - 1 AS INTEGER) AS line_no
+  FROM sf JOIN latest ON latest.archive = sf.archive AND latest.member = sf.member
+  WHERE sf.line IS NOT NULL AND NOT regexp_matches(sf.line, '^[ \\t\\n\\x0B\\f\\r]*$')
+),
+split AS (
+  SELECT source_month, line_no, line,
+    list_transform(
+      string_split(array_to_string(list_transform(string_split(line, '"'),
+        lambda p, i: CASE WHEN i % 2 = 1 THEN replace(p, ',', chr(10)) ELSE p END), ''), chr(10)),
+      lambda x: regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS f
+  FROM num WHERE line_no > 0
+),
+rows AS (
+  SELECT source_month, line_no, CAST(len(f) AS INTEGER) AS n_fields, coalesce(f[2], '') AS crime_month_text,
+    coalesce(f[5], '') AS longitude_text, coalesce(f[6], '') AS latitude_text, coalesce(f[7], '') AS location,
+    coalesce(f[10], '') AS crime_type, coalesce(f[11], '') AS outcome
+  FROM split
+)"""
+
+SPLIT_STREET_ROWS_SQL = _LATEST_DATA_LINES_SQL + "\nSELECT * FROM rows"
+
+_COORD_OK = ("(regexp_matches({x}, '^[+-]?[0-9]+(\\.[0-9]*)?([eE][+-]?[0-9]+)?$') "
+             "AND isfinite(TRY_CAST({x} AS DOUBLE)))")
+
+VALIDATE_STREET_ROWS_SQL = _LATEST_DATA_LINES_SQL + f""",
+checked AS (
+  SELECT source_month, line_no,
+    CASE WHEN n_fields < 9 THEN 'short_row'
+         WHEN NOT ({_COORD_OK.format(x='latitude_text')} AND {_COORD_OK.format(x='longitude_text')})
+         THEN 'bad_coordinates' END AS reason
+  FROM rows
+)
+SELECT source_month, line_no, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason
+FROM checked"""

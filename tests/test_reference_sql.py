@@ -20,6 +20,7 @@ CASES = [
     (quality_reports, "late_reported_incidents"), (quality_reports, "unlisted_categories"),
     (quality_reports, "duplicate_incident_report"),
     (street_ingest, "extract_street_lines"), (street_ingest, "select_last_months"),
+    (street_ingest, "split_street_rows"), (street_ingest, "validate_street_rows"),
     (api_ingest, "dedupe_by_persistent_id"), (api_ingest, "collapse_by_sort_key"),
     (api_ingest, "dedupe_by_street_node"),
 ]
