@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 # Dimension tables up to this many rows are shipped to every task instead of
 # shuffling the large side of a join.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
