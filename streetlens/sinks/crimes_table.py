@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import EPOCH
 from ..schemas import CRIMES_COLUMNS
-from .store import escape_partition_value, list_dirs, unescape_partition_value
+from .store import escape_partition_value, unescape_partition_value
 
 PARTITION_COLUMNS = ["source_month", "crime_date"]
 
@@ -60,14 +60,29 @@ def write_crimes_table(crimes: DataFrame, path: str, replace_months: list[str] |
 
 
 def _empty_stale_dates(rows: DataFrame, path: str, months: list[str], new_dates: dict[str, set[str]]) -> None:
+    """Empty the date folders of replaced months that the batch did not fill.
+
+    One glob lists the date folders of every replaced month at once.
+    """
     spark = rows.sparkSession
+    jvm = spark.sparkContext._jvm
+    escaped = {escape_partition_value(spark, m): m for m in months}
+    pattern = jvm.org.apache.hadoop.fs.Path(
+        f"{path}/source_month={{{','.join(_glob_escape(e) for e in escaped)}}}/crime_date=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(pattern) or []
     data_cols = [c for c in CRIMES_COLUMNS if c not in PARTITION_COLUMNS]
     empty = rows.select(*data_cols).limit(0)
-    for month in months:
-        folder = f"{path}/source_month={escape_partition_value(spark, month)}"
-        for name in list_dirs(spark, folder):
-            if not name.startswith("crime_date="):
-                continue
-            date = unescape_partition_value(spark, name.split("=", 1)[1])
-            if date not in new_dates.get(month, set()):
-                empty.write.mode("overwrite").parquet(f"{folder}/{name}")
+    for status in found:
+        if not status.isDirectory():
+            continue
+        leaf = status.getPath()
+        month = escaped.get(leaf.getParent().getName().split("=", 1)[1])
+        date = unescape_partition_value(spark, leaf.getName().split("=", 1)[1])
+        if month is not None and date not in new_dates.get(month, set()):
+            empty.write.mode("overwrite").parquet(leaf.toString())
+
+
+def _glob_escape(text: str) -> str:
+    """Escape the characters Hadoop globs treat specially."""
+    return "".join("\\" + ch if ch in "{}[]*?,\\" else ch for ch in text)

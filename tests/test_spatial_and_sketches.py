@@ -144,3 +144,19 @@ def test_forecast_shape(spark):
     out = advanced_reports.district_crime_forecast_job(spark, sf_dir("0.01")).collect()
     assert out and all(r["lower"] <= r["forecast"] <= r["upper"] for r in out)
     assert {r["history_months"] for r in out} == {24}
+
+
+def test_forecast_interval_covers_held_out_months(spark):
+    """Fit on history that ends three months early and check the held-out
+    monthly counts against the 95% intervals."""
+    crimes = spark.read.parquet(f"{sf_dir('0.1')}/crimes.parquet")
+    import datetime as dt
+    last = dt.date(2024, 3, 1)
+    first = dt.date(2022, 4, 1)
+    fc = advanced_reports.district_crime_forecast(crimes, 3, 24, first, last)
+    actual = (crimes.where(F.col("crime_date").between(dt.date(2024, 4, 1), dt.date(2024, 6, 1)))
+              .groupBy("postcode_district", F.col("crime_date").alias("month_start")).agg(F.count(F.lit(1)).alias("y")))
+    j = fc.join(actual, ["postcode_district", "month_start"], "left").fillna(0, ["y"])
+    rows = j.collect()
+    covered = sum(1 for r in rows if r["lower"] <= r["y"] <= r["upper"])
+    assert len(rows) > 100 and covered / len(rows) >= 0.8
