@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..schemas import CRIMES_DDL, SCRAPE_RUNS_DDL
 from .store import Store

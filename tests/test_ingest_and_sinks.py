@@ -1,7 +1,6 @@
 """Loading, storing and exporting, on small hand-built inputs and round trips."""
 
 import datetime as dt
-import uuid
 
 import pytest
 from pyspark.sql import functions as F

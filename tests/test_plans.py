@@ -2,9 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
-from streetlens.functions.dates import in_trailing_window
 from streetlens.operators.geocode import probes_from_requests
 from streetlens.plans import area_reports, district_reports
 from streetlens.session import fresh_dir
