@@ -396,3 +396,67 @@ checked AS (
 )
 SELECT source_month, line_no, CASE WHEN reason IS NULL THEN 'accepted' ELSE 'rejected' END AS status, reason
 FROM checked"""
+
+_NORMALISED_SQL = _LATEST_DATA_LINES_SQL + f""",
+accepted AS (
+  SELECT * FROM rows
+  WHERE n_fields >= 9 AND {_COORD_OK.format(x='latitude_text')} AND {_COORD_OK.format(x='longitude_text')}
+),
+load AS (SELECT date_trunc('second', max(published_at)) AS scraped_at FROM street_lines),
+norm AS (
+  SELECT CAST(NULL AS VARCHAR) AS persistent_id, CAST(NULL AS BIGINT) AS api_id,
+    regexp_replace(regexp_replace(lower(crime_type), '[^a-z0-9]+', '-', 'g'), '^-+|-+$', '', 'g') AS category,
+    crime_type AS category_name,
+    CASE WHEN crime_month_text = '' THEN source_month ELSE crime_month_text END AS crime_month,
+    source_month AS sm, line_no, location, latitude_text, longitude_text, outcome
+  FROM accepted
+),
+out AS (
+  SELECT persistent_id, api_id, category, category_name, crime_month,
+    CASE WHEN regexp_matches(crime_month, '^[0-9]{{4}}-(0[1-9]|1[0-2])$') THEN CAST(crime_month || '-01' AS DATE)
+         ELSE DATE '1970-01-01' END AS crime_date,
+    'NI' AS postcode_district, CASE WHEN location = '' THEN NULL ELSE location END AS street_name,
+    CAST(NULL AS BIGINT) AS street_id, CAST(latitude_text AS DOUBLE) AS latitude,
+    CAST(longitude_text AS DOUBLE) AS longitude, 'Force' AS location_type,
+    CASE WHEN outcome = '' THEN NULL ELSE outcome END AS outcome_category, CAST(NULL AS VARCHAR) AS outcome_date,
+    (SELECT scraped_at FROM load) AS scraped_at, 'bulk-csv-archive/' || sm AS source_endpoint,
+    sm AS source_month, line_no
+  FROM norm
+)"""
+
+NORMALISE_STREET_ROWS_SQL = _NORMALISED_SQL + "\nSELECT * FROM out"
+
+_STORED_COLUMNS_SQL = ("persistent_id, api_id, category, category_name, crime_month, crime_date, postcode_district, "
+                       "street_name, street_id, latitude, longitude, location_type, outcome_category, outcome_date, "
+                       "scraped_at, source_endpoint, source_month")
+
+INGEST_STREET_ARCHIVES_SQL = _NORMALISED_SQL + f"""
+SELECT {_STORED_COLUMNS_SQL} FROM out
+WHERE source_month IN (SELECT DISTINCT source_month FROM sf ORDER BY source_month DESC LIMIT 24)"""
+
+INGEST_LATEST_MONTH_SQL = _NORMALISED_SQL + f"""
+SELECT {_STORED_COLUMNS_SQL} FROM out WHERE source_month = (SELECT max(source_month) FROM sf)"""
+
+INGEST_NAMED_MONTH_SQL = _NORMALISED_SQL + f"""
+SELECT {_STORED_COLUMNS_SQL} FROM out WHERE source_month = '2024-01'"""
+
+MONTH_COVERAGE_GAPS_SQL = _LATEST_DATA_LINES_SQL + f""",
+counts AS (
+  SELECT source_month, count(*) AS data_lines,
+    count(*) FILTER (WHERE n_fields >= 9 AND {_COORD_OK.format(x='latitude_text')}
+                     AND {_COORD_OK.format(x='longitude_text')}) AS accepted
+  FROM rows GROUP BY source_month
+),
+issues AS (SELECT source_month, CAST(count(DISTINCT archive) AS INTEGER) AS issues FROM files GROUP BY source_month),
+bounds AS (
+  SELECT min(source_month) AS lo, max(source_month) AS hi FROM issues
+  WHERE regexp_matches(source_month, '^[0-9]{{4}}-(0[1-9]|1[0-2])$')
+),
+spine AS (
+  SELECT strftime(m, '%Y-%m') AS source_month FROM bounds,
+    generate_series(CAST(lo || '-01' AS TIMESTAMP), CAST(hi || '-01' AS TIMESTAMP), INTERVAL 1 MONTH) AS g(m)
+)
+SELECT s.source_month, coalesce(i.issues, 0) AS issues, CAST(coalesce(c.data_lines, 0) AS BIGINT) AS data_lines,
+  CAST(coalesce(c.accepted, 0) AS BIGINT) AS accepted,
+  CASE WHEN i.issues IS NULL THEN 'missing' WHEN coalesce(c.accepted, 0) = 0 THEN 'empty' ELSE 'ok' END AS status
+FROM spine s LEFT JOIN issues i ON i.source_month = s.source_month LEFT JOIN counts c ON c.source_month = s.source_month"""

@@ -21,6 +21,9 @@ CASES = [
     (quality_reports, "duplicate_incident_report"),
     (street_ingest, "extract_street_lines"), (street_ingest, "select_last_months"),
     (street_ingest, "split_street_rows"), (street_ingest, "validate_street_rows"),
+    (street_ingest, "normalise_street_rows"), (street_ingest, "month_coverage_gaps"),
+    (street_ingest, "ingest_street_archives"), (street_ingest, "ingest_latest_month"),
+    (street_ingest, "ingest_named_month"),
     (api_ingest, "dedupe_by_persistent_id"), (api_ingest, "collapse_by_sort_key"),
     (api_ingest, "dedupe_by_street_node"),
 ]
