@@ -141,6 +141,7 @@ def test_jdbc_and_catalog(spark):
     assert first["crimes"] > 0 and len(first) == 6
 
 
+# a made-up query-feed response with the feed's dirty cases
 API_BODY = """[{"category": "anti-social-behaviour", "persistent_id": "", "id": 1, "month": "2024-01", "extra": true,
   "location_type": "Force", "outcome_status": null,
   "location": {"latitude": "54.6", "longitude": "-5.93", "street": {"id": 7, "name": "On or near Mill Lane"}}},

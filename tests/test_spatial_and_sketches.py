@@ -41,6 +41,7 @@ def test_large_area_uses_coarse_cells(spark):
 
 def test_nearest_matches_brute_force(spark):
     rnd = random.Random(3)
+    # made-up postcodes at random points
     gaz = [(f"BT{i} {i}AA", 54.0 + rnd.uniform(0, 1), -6.5 + rnd.uniform(0, 1.5)) for i in range(60)]
     gaz += [("BT99 9ZZ", None, None), ("TIE 1", 54.5, -6.0), ("TIE 0", 54.5, -6.0)]
     nodes = [(54.0 + rnd.uniform(-0.5, 1.5), -6.5 + rnd.uniform(-1, 2.5)) for _ in range(300)] + [(54.5, -6.0), (10.0, 100.0)]

@@ -29,6 +29,7 @@ def brute_split(line: str) -> list[str]:
     return [f.replace('"', "").strip(strip) for f in fields]
 
 
+# made-up street-file lines with quoting and layout edge cases
 LINES = [
     ',2024-01,F,F,-5.93,54.6,On or near Mill Lane,,,Anti-social behaviour,,',
     ',,F,F,-5.93,54.604,"On or near ""Old"" Quay, East",,,Criminal damage and arson,Under investigation,',
