@@ -379,3 +379,34 @@ GROUP BY p.postcode, fc.crime_month"""
 
 def area_summary_documents_job(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return area_summary_documents(area_summary_job(spark, data_dir, as_of))
+
+
+AREA_SUMMARY_SQL = f"""WITH {AS_OF_SQL}, {PROBES_SQL}, {FINITE_CRIMES_SQL},
+r AS (
+  SELECT request_id, upper(regexp_replace(postcode, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS postcode, found,
+    CASE WHEN found THEN g_lat END AS latitude, CASE WHEN found THEN g_lng END AS longitude,
+    CAST(coalesce(radius_m, 500) AS INTEGER) AS radius_metres, CAST(coalesce(months, 12) AS INTEGER) AS months_analysed
+  FROM geo
+),
+m AS (
+  SELECT r.request_id, fc.category_name, fc.crime_month
+  FROM r JOIN fc ON r.found AND isfinite(r.latitude) AND isfinite(r.longitude)
+    AND {haversine_sql('r.latitude', 'r.longitude', 'fc.latitude', 'fc.longitude')} <= r.radius_metres
+    AND fc.crime_date >= (SELECT as_of FROM params) - to_months(r.months_analysed)
+),
+bc AS (
+  SELECT request_id, sum(total) AS tot,
+    list(struct_pack(category_name := category_name, total := total, recent := total)
+         ORDER BY total DESC, category_name) AS by_category
+  FROM (SELECT request_id, category_name, count(*) AS total FROM m GROUP BY request_id, category_name)
+  GROUP BY request_id
+),
+mt AS (
+  SELECT request_id, list(struct_pack(crime_month := crime_month, total := total) ORDER BY crime_month) AS monthly_trend
+  FROM (SELECT request_id, crime_month, count(*) AS total FROM m GROUP BY request_id, crime_month)
+  GROUP BY request_id
+)
+SELECT r.request_id, r.postcode, r.found, r.latitude, r.longitude, r.radius_metres, r.months_analysed,
+  CAST(coalesce(bc.tot, 0) AS BIGINT) AS total_crimes, coalesce(bc.by_category, []) AS by_category,
+  coalesce(mt.monthly_trend, []) AS monthly_trend
+FROM r LEFT JOIN bc ON bc.request_id = r.request_id LEFT JOIN mt ON mt.request_id = r.request_id"""

@@ -7,7 +7,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
 
 CASES = [
-    (area_reports, "category_breakdown"), (area_reports, "monthly_trend"), (area_reports, "nearby_hotspots"),
+    (area_reports, "category_breakdown"), (area_reports, "monthly_trend"), (area_reports, "area_summary"), (area_reports, "nearby_hotspots"),
     (area_reports, "postcode_scorecard"), (area_reports, "radius_ladder_counts"),
     (area_reports, "crimes_within_radius"), (area_reports, "crimes_near_point"),
     (area_reports, "geocode_requests"), (area_reports, "unresolved_postcodes"),
