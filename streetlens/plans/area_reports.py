@@ -410,3 +410,43 @@ SELECT r.request_id, r.postcode, r.found, r.latitude, r.longitude, r.radius_metr
   CAST(coalesce(bc.tot, 0) AS BIGINT) AS total_crimes, coalesce(bc.by_category, []) AS by_category,
   coalesce(mt.monthly_trend, []) AS monthly_trend
 FROM r LEFT JOIN bc ON bc.request_id = r.request_id LEFT JOIN mt ON mt.request_id = r.request_id"""
+
+
+_RINGS_SQL = r"""parts AS (
+  SELECT area_id, list_transform(string_split(poly, ':'), lambda t: list_transform(string_split(t, ','), lambda x: trim(x))) AS p
+  FROM custom_areas
+),
+verts AS (
+  SELECT area_id, list_transform(p, lambda q: {'lat': CAST(q[1] AS DOUBLE), 'lng': CAST(q[2] AS DOUBLE)}) AS v
+  FROM parts
+  WHERE list_bool_and(list_transform(p, lambda q: len(q) = 2
+    AND regexp_matches(q[1], '^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$')
+    AND regexp_matches(q[2], '^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$')
+    AND isfinite(TRY_CAST(q[1] AS DOUBLE)) AND isfinite(TRY_CAST(q[2] AS DOUBLE))))
+),
+rings AS (
+  SELECT area_id, CASE WHEN len(v) > 1 AND v[len(v)] = v[1] THEN v[1:len(v) - 1] ELSE v END AS ring FROM verts
+),
+valid AS (SELECT area_id, ring, len(ring) AS n FROM rings WHERE len(ring) >= 3)"""
+
+_INSIDE_SQL = """list_sum(list_transform(range(1, a.n + 1), lambda i: CASE WHEN
+  ((a.ring[i].lat > c.latitude) <> (a.ring[(i % a.n) + 1].lat > c.latitude))
+  AND (a.ring[i].lng + (c.latitude - a.ring[i].lat) * (a.ring[(i % a.n) + 1].lng - a.ring[i].lng)
+       / (a.ring[(i % a.n) + 1].lat - a.ring[i].lat)) > c.longitude THEN 1 ELSE 0 END)) % 2 = 1"""
+
+CRIMES_IN_POLYGON_SQL = f"""WITH {AS_OF_SQL}, {_RINGS_SQL},
+c AS (
+  SELECT * FROM crimes WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND isfinite(latitude)
+    AND isfinite(longitude) AND crime_month = strftime((SELECT as_of FROM params) - INTERVAL 1 DAY, '%Y-%m')
+)
+SELECT a.area_id, c.persistent_id, c.api_id, c.category, c.street_name, c.latitude, c.longitude
+FROM valid a JOIN c ON {_INSIDE_SQL}"""
+
+AREA_CATEGORY_BREAKDOWN_SQL = f"""WITH {AS_OF_SQL}, {_RINGS_SQL},
+c AS (
+  SELECT * FROM crimes WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND isfinite(latitude)
+    AND isfinite(longitude) AND crime_date >= (SELECT as_of FROM params) - INTERVAL 12 MONTH
+)
+SELECT a.area_id, c.category_name, count(*) AS total
+FROM valid a JOIN c ON {_INSIDE_SQL}
+GROUP BY a.area_id, c.category_name ORDER BY a.area_id, total DESC, c.category_name"""

@@ -11,6 +11,7 @@ CASES = [
     (area_reports, "postcode_scorecard"), (area_reports, "radius_ladder_counts"),
     (area_reports, "crimes_within_radius"), (area_reports, "crimes_near_point"),
     (area_reports, "geocode_requests"), (area_reports, "unresolved_postcodes"),
+    (area_reports, "crimes_in_polygon"), (area_reports, "area_category_breakdown"),
     (district_reports, "trailing_months"), (district_reports, "district_month_counts"),
     (district_reports, "district_scorecard"), (district_reports, "district_yoy_trend"),
     (district_reports, "district_category_yoy"), (district_reports, "street_hotspots"),
