@@ -162,3 +162,37 @@ FROM crimes c LEFT JOIN best b ON b.latitude = c.latitude AND b.longitude = c.lo
 
 
 ASSIGN_NEAREST_DISTRICT_SQL = _nearest_sql()
+
+
+def _clusters_sql() -> str:
+    from .sql_common import AS_OF_SQL, haversine_sql
+    return f"""WITH RECURSIVE {AS_OF_SQL},
+nodes AS (
+  SELECT latitude, longitude, count(*) AS incidents FROM crimes
+  WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND isfinite(latitude) AND isfinite(longitude)
+    AND crime_date >= (SELECT as_of FROM params) - INTERVAL 12 MONTH
+  GROUP BY latitude, longitude HAVING count(*) >= 20
+),
+ids AS (SELECT *, row_number() OVER (ORDER BY latitude, longitude) AS id FROM nodes),
+edges AS (
+  SELECT a.id AS src, b.id AS dst FROM ids a JOIN ids b
+    ON {haversine_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')} <= 250
+),
+reach(src, dst) AS (
+  SELECT src, dst FROM edges
+  UNION
+  SELECT r.src, e.dst FROM reach r JOIN edges e ON e.src = r.dst
+),
+comp AS (SELECT src AS id, min(dst) AS component FROM reach GROUP BY src),
+n AS (SELECT ids.*, comp.component FROM ids JOIN comp ON comp.id = ids.id),
+top AS (
+  SELECT component, latitude AS cluster_lat, longitude AS cluster_lng FROM (
+    SELECT *, row_number() OVER (PARTITION BY component ORDER BY incidents DESC, latitude, longitude) AS r FROM n)
+  WHERE r = 1
+),
+agg AS (SELECT component, count(*) AS cluster_nodes, sum(incidents)::BIGINT AS cluster_incidents FROM n GROUP BY component)
+SELECT n.latitude, n.longitude, n.incidents, top.cluster_lat, top.cluster_lng, agg.cluster_nodes, agg.cluster_incidents
+FROM n JOIN top ON top.component = n.component JOIN agg ON agg.component = n.component"""
+
+
+HOTSPOT_CLUSTERS_SQL = _clusters_sql()

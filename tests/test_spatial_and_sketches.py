@@ -161,3 +161,8 @@ def test_forecast_interval_covers_held_out_months(spark):
     rows = j.collect()
     covered = sum(1 for r in rows if r["lower"] <= r["y"] <= r["upper"])
     assert len(rows) > 100 and covered / len(rows) >= 0.8
+
+
+def test_hotspot_clusters_match_sql(spark):
+    data = sf_dir("0.01")
+    assert_same_rows(advanced_reports.hotspot_clusters_job(spark, data), advanced_reports.HOTSPOT_CLUSTERS_SQL, data)
