@@ -25,6 +25,9 @@ CASES = [
     (street_ingest, "normalise_street_rows"), (street_ingest, "month_coverage_gaps"),
     (street_ingest, "ingest_street_archives"), (street_ingest, "ingest_latest_month"),
     (street_ingest, "ingest_named_month"),
+    (api_ingest, "read_api_incidents"), (api_ingest, "normalise_api_incidents"),
+    (api_ingest, "validate_api_payloads"), (api_ingest, "ingest_api_payloads"),
+    (api_ingest, "upsert_api_incidents"),
     (api_ingest, "dedupe_by_persistent_id"), (api_ingest, "collapse_by_sort_key"),
     (api_ingest, "dedupe_by_street_node"),
 ]
