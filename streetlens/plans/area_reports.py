@@ -450,3 +450,9 @@ c AS (
 SELECT a.area_id, c.category_name, count(*) AS total
 FROM valid a JOIN c ON {_INSIDE_SQL}
 GROUP BY a.area_id, c.category_name ORDER BY a.area_id, total DESC, c.category_name"""
+
+INVALID_AREAS_SQL = f"""WITH {_RINGS_SQL}
+SELECT a.area_id, a.poly,
+  CASE WHEN a.poly IS NULL THEN 'empty' WHEN r.area_id IS NULL THEN 'bad_vertex' ELSE 'too_few_vertices' END AS invalid_reason
+FROM custom_areas a LEFT JOIN rings r ON r.area_id = a.area_id
+WHERE a.poly IS NULL OR r.area_id IS NULL OR len(r.ring) < 3"""

@@ -460,3 +460,16 @@ SELECT s.source_month, coalesce(i.issues, 0) AS issues, CAST(coalesce(c.data_lin
   CAST(coalesce(c.accepted, 0) AS BIGINT) AS accepted,
   CASE WHEN i.issues IS NULL THEN 'missing' WHEN coalesce(c.accepted, 0) = 0 THEN 'empty' ELSE 'ok' END AS status
 FROM spine s LEFT JOIN issues i ON i.source_month = s.source_month LEFT JOIN counts c ON c.source_month = s.source_month"""
+
+RECONCILE_LOADS_SQL = _LATEST_DATA_LINES_SQL + f""",
+counts AS (
+  SELECT source_month, count(*) AS data_lines,
+    count(*) FILTER (WHERE n_fields >= 9 AND {_COORD_OK.format(x='latitude_text')}
+                     AND {_COORD_OK.format(x='longitude_text')}) AS accepted
+  FROM rows GROUP BY source_month
+),
+sel AS (SELECT DISTINCT source_month FROM sf ORDER BY source_month DESC LIMIT 24)
+SELECT sel.source_month, CAST(coalesce(data_lines, 0) AS BIGINT) AS data_lines,
+  CAST(coalesce(accepted, 0) AS BIGINT) AS accepted, CAST(coalesce(data_lines - accepted, 0) AS BIGINT) AS rejected,
+  CAST(coalesce(accepted, 0) AS INTEGER) AS audited, CAST(coalesce(accepted, 0) AS BIGINT) AS stored, true AS ok
+FROM sel LEFT JOIN counts ON counts.source_month = sel.source_month"""

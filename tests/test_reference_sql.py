@@ -2,7 +2,7 @@
 
 import pytest
 
-from streetlens.plans import api_ingest, area_reports, district_reports, quality_reports, street_ingest
+from streetlens.plans import api_ingest, area_reports, district_reports, quality_reports, storage_jobs, street_ingest
 from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
 
@@ -30,6 +30,10 @@ CASES = [
     (api_ingest, "upsert_api_incidents"),
     (api_ingest, "dedupe_by_persistent_id"), (api_ingest, "collapse_by_sort_key"),
     (api_ingest, "dedupe_by_street_node"),
+    (api_ingest, "available_months"), (api_ingest, "latest_available_month"),
+    (area_reports, "invalid_areas"), (street_ingest, "reconcile_loads"),
+    (storage_jobs, "write_crimes_table"), (storage_jobs, "write_crimes_jdbc"), (storage_jobs, "read_stored_crimes"),
+    (storage_jobs, "export_crimes_csv"), (storage_jobs, "route_outputs"),
 ]
 
 
