@@ -12,14 +12,21 @@ VIEW_NAMES = ("v_crime_by_postcode_month", "v_crime_score_12m", "v_crime_yoy_tre
 
 def register_catalog(spark: SparkSession, store: Store, as_of) -> DataFrame:
     """Create the crimes and scrape_runs tables over the store if absent (never
-    emptied) and (re)create the four report views for ``as_of``. Running it
-    again changes nothing. Returns (name, kind, rows)."""
+    emptied; re-pointed when registered earlier for another store) and
+    (re)create the four report views for ``as_of``. Running it again changes
+    nothing. Returns (name, kind, rows)."""
     from ..plans.district_reports import district_month_counts, district_scorecard, district_yoy_trend, street_hotspots
     spark.sql(f"CREATE TABLE IF NOT EXISTS crimes ({CRIMES_DDL}) USING parquet "
               f"PARTITIONED BY (source_month, crime_date) LOCATION '{store.crimes}'")
-    spark.catalog.recoverPartitions("crimes")
     spark.sql(f"CREATE TABLE IF NOT EXISTS scrape_runs ({SCRAPE_RUNS_DDL}) USING parquet "
               f"LOCATION '{store.scrape_runs}'")
+    # a table registered earlier for another store is pointed at this one; its
+    # files are never touched
+    spark.sql(f"ALTER TABLE crimes SET LOCATION '{store.crimes}'")
+    spark.sql(f"ALTER TABLE scrape_runs SET LOCATION '{store.scrape_runs}'")
+    spark.catalog.recoverPartitions("crimes")
+    spark.catalog.refreshTable("crimes")
+    spark.catalog.refreshTable("scrape_runs")
     crimes = spark.table("crimes")
     views = {
         "v_crime_by_postcode_month": district_month_counts(crimes),
