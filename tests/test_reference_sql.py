@@ -27,7 +27,7 @@ CASES = [
     (street_ingest, "ingest_named_month"),
     (api_ingest, "read_api_incidents"), (api_ingest, "normalise_api_incidents"),
     (api_ingest, "validate_api_payloads"), (api_ingest, "ingest_api_payloads"),
-    (api_ingest, "upsert_api_incidents"),
+    (api_ingest, "upsert_api_incidents"), (api_ingest, "upsert_counts"),
     (api_ingest, "dedupe_by_persistent_id"), (api_ingest, "collapse_by_sort_key"),
     (api_ingest, "dedupe_by_street_node"),
     (api_ingest, "available_months"), (api_ingest, "latest_available_month"),
