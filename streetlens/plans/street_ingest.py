@@ -244,7 +244,12 @@ def reload_revised_months(lines: DataFrame, store: Store, scraped_at=None,
     """Months whose street file exists in two or more archives: accepted counts
     of the latest and previous issue, the lines the latest issue adds, and a
     reload of each such month from its latest issue."""
-    files = ranked_issues(street_files(lines, suffix))
+    # one file per (month, archive): the greatest member name; then archives are
+    # ranked per month by publication (ties: greater archive name first)
+    per_archive = (street_files(lines, suffix).groupBy("source_month", "archive", "published_at")
+                   .agg(F.max("member").alias("member")))
+    w = Window.partitionBy("source_month").orderBy(F.col("published_at").desc(), F.col("archive").desc())
+    files = per_archive.withColumn("issue", F.row_number().over(w))
     revised = files.groupBy("source_month").agg(F.max("issue").alias("n")).where("n >= 2").select("source_month")
     two = files.where(F.col("issue") <= 2).join(broadcast_if_small(revised), "source_month")
     per_file = validate_street_rows(split_street_rows(month_file_lines(lines, two), keep_line=True))
@@ -473,3 +478,50 @@ SELECT sel.source_month, CAST(coalesce(data_lines, 0) AS BIGINT) AS data_lines,
   CAST(coalesce(accepted, 0) AS BIGINT) AS accepted, CAST(coalesce(data_lines - accepted, 0) AS BIGINT) AS rejected,
   CAST(coalesce(accepted, 0) AS INTEGER) AS audited, CAST(coalesce(accepted, 0) AS BIGINT) AS stored, true AS ok
 FROM sel LEFT JOIN counts ON counts.source_month = sel.source_month"""
+
+
+RELOAD_REVISED_MONTHS_SQL = f"""WITH {_STREET_FILES_SQL},
+per_archive AS (SELECT source_month, archive, published_at, max(member) AS member FROM sf GROUP BY ALL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source_month ORDER BY published_at DESC, archive DESC) AS issue,
+    count(*) OVER (PARTITION BY source_month) AS n
+  FROM per_archive
+),
+two AS (SELECT * FROM ranked WHERE n >= 2 AND issue <= 2),
+num AS (
+  SELECT two.source_month, two.issue, sf.line,
+    row_number() OVER (PARTITION BY sf.archive, sf.member ORDER BY sf.line_no) - 1 AS line_no
+  FROM sf JOIN two ON two.archive = sf.archive AND two.member = sf.member
+  WHERE sf.line IS NOT NULL AND NOT regexp_matches(sf.line, '^[ \\t\\n\\x0B\\f\\r]*$')
+),
+split AS (
+  SELECT source_month, issue, line,
+    list_transform(
+      string_split(array_to_string(list_transform(string_split(line, '"'),
+        lambda p, i: CASE WHEN i % 2 = 1 THEN replace(p, ',', chr(10)) ELSE p END), ''), chr(10)),
+      lambda x: regexp_replace(x, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')) AS f
+  FROM num WHERE line_no > 0
+),
+acc AS (
+  SELECT source_month, issue, line FROM split
+  WHERE len(f) >= 9 AND {_COORD_OK.format(x="coalesce(f[6], '')")} AND {_COORD_OK.format(x="coalesce(f[5], '')")}
+),
+counts AS (
+  SELECT source_month, count(*) FILTER (WHERE issue = 1) AS latest_rows, count(*) FILTER (WHERE issue = 2) AS previous_rows
+  FROM acc GROUP BY source_month
+),
+texts AS (
+  SELECT source_month, sum(greatest(a - b, 0)) AS changed_lines FROM (
+    SELECT source_month, regexp_replace(line, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS t,
+      count(*) FILTER (WHERE issue = 1) AS a, count(*) FILTER (WHERE issue = 2) AS b
+    FROM acc GROUP BY ALL) GROUP BY source_month
+),
+names AS (
+  SELECT source_month, max(archive) FILTER (WHERE issue = 1) AS latest_archive,
+    max(archive) FILTER (WHERE issue = 2) AS previous_archive
+  FROM two GROUP BY source_month
+)
+SELECT names.source_month, latest_archive, previous_archive, CAST(coalesce(previous_rows, 0) AS BIGINT) AS previous_rows,
+  CAST(coalesce(latest_rows, 0) AS BIGINT) AS latest_rows, CAST(coalesce(changed_lines, 0) AS BIGINT) AS changed_lines
+FROM names LEFT JOIN counts ON counts.source_month = names.source_month
+  LEFT JOIN texts ON texts.source_month = names.source_month"""

@@ -31,7 +31,7 @@ CASES = [
     (api_ingest, "dedupe_by_persistent_id"), (api_ingest, "collapse_by_sort_key"),
     (api_ingest, "dedupe_by_street_node"),
     (api_ingest, "available_months"), (api_ingest, "latest_available_month"),
-    (area_reports, "invalid_areas"), (street_ingest, "reconcile_loads"),
+    (area_reports, "invalid_areas"), (street_ingest, "reconcile_loads"), (street_ingest, "reload_revised_months"),
     (storage_jobs, "write_crimes_table"), (storage_jobs, "write_crimes_jdbc"), (storage_jobs, "read_stored_crimes"),
     (storage_jobs, "export_crimes_csv"), (storage_jobs, "route_outputs"), (storage_jobs, "register_catalog"),
 ]
