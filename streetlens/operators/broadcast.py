@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 500_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Return ``df`` marked for broadcast when it has at most ``max_rows`` rows.
 
     The row count is measured (one small job), so the broadcast side has a
@@ -19,6 +19,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     adaptive execution still splits skewed partitions. A small side stays
     cached (it is at most ``max_rows`` rows) so the join does not recompute it.
     """
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = kept.limit(max_rows + 1).count()
     if n <= max_rows:

@@ -22,6 +22,8 @@ CELL_DEG = 0.01
 # Tolerance added to the bounding box so rounding never drops a point that the
 # exact distance test would keep.
 BOX_SLACK_DEG = 1e-9
+# Salts spreading one grid cell's points over tasks when probes are shuffled.
+SKEW_SALTS = 16
 
 
 def finite_points(df: DataFrame, lat: str = "latitude", lng: str = "longitude") -> DataFrame:
@@ -70,11 +72,24 @@ def within_radius(points: DataFrame, probes: DataFrame, radius, *,
     r = radius if isinstance(radius, Column) else F.lit(float(radius))
     pts = point_cells(finite_points(points, point_lat, point_lng), point_lat, point_lng, cell_deg)
     prb = finite_points(probes, probe_lat, probe_lng).withColumn("_radius", r.cast("double"))
-    cells = broadcast_if_small(probe_cells(prb, probe_lat, probe_lng, F.col("_radius"), cell_deg))
+    all_cells = probe_cells(prb, probe_lat, probe_lng, F.col("_radius"), cell_deg)
+    cells = broadcast_if_small(all_cells)
     cond = [pts["_cy"] == cells["_cy"], pts["_cx"] == cells["_cx"]]
+    if cells is all_cells and not pts.isStreaming:
+        # too many probe cells to broadcast: the join shuffles on the cell, and a
+        # busy cell would land in one task. Points take one of SKEW_SALTS salts
+        # (from their row position, so a retried task salts the same way) and
+        # every probe cell is repeated once per salt, so each point still meets
+        # each probe cell exactly once.
+        pts = pts.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(SKEW_SALTS)))
+        cells = cells.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                               F.lit(SKEW_SALTS - 1).cast("long"))))
+        cond = [pts["_cy"] == cells["_cy"], pts["_cx"] == cells["_cx"], pts["_salt"] == cells["_salt"]]
     for pc, qc in (extra_keys or []):
         cond.append(pts[pc] == cells[qc])
     joined = pts.join(cells, cond).drop(pts["_cy"]).drop(pts["_cx"]).drop(cells["_cy"]).drop(cells["_cx"])
+    if "_salt" in pts.columns:
+        joined = joined.drop(pts["_salt"]).drop(cells["_salt"])
     # cheap bounding-box test first; the trigonometry runs only inside the box
     dlng = F.abs(F.col(point_lng) - F.col(probe_lng))
     in_box = ((F.abs(F.col(point_lat) - F.col(probe_lat)) <= F.col("_dlat") + BOX_SLACK_DEG)

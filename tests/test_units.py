@@ -125,3 +125,21 @@ def test_dedupe_by_persistent_id_keeps_null_ids(spark):
     out = dedupe_by_persistent_id(df).collect()
     assert len(out) == 3
     assert [r["outcome_category"] for r in out if r["persistent_id"] == "x"] == ["new"]
+
+
+def test_radius_join_salted_path_equals_broadcast_path(spark, monkeypatch):
+    """Forcing the shuffled (salted) join gives the same pairs as the broadcast one."""
+    import streetlens.operators.broadcast as b
+    import random
+    rnd = random.Random(9)
+    # many made-up points on one node (a hot cell) plus a scatter
+    pts = [(i, 54.6, -5.93) for i in range(300)] + [(1000 + i, 54.6 + rnd.uniform(-0.02, 0.02),
+                                                     -5.93 + rnd.uniform(-0.03, 0.03)) for i in range(300)]
+    probes = [(f"P{i}", 54.6 + rnd.uniform(-0.01, 0.01), -5.93 + rnd.uniform(-0.01, 0.01)) for i in range(20)]
+    pdf = spark.createDataFrame(pts, "id int, latitude double, longitude double")
+    qdf = spark.createDataFrame(probes, "postcode string, probe_lat double, probe_lng double")
+    wide = {(r["postcode"], r["id"]) for r in within_radius(pdf, qdf, 700.0).collect()}
+    monkeypatch.setattr(b, "BROADCAST_MAX_ROWS", 0)
+    salted = within_radius(pdf, qdf, 700.0)
+    assert "_salt" in salted._jdf.queryExecution().analyzed().toString()
+    assert sorted((r["postcode"], r["id"]) for r in salted.collect()) == sorted(wide)
