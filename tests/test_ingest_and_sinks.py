@@ -176,3 +176,26 @@ def test_streams_equal_batch(spark):
     p = stream_jobs.stream_api_payloads_job(spark, data)
     q = api_ingest.ingest_api_payloads_job(spark, data)
     assert p.count() == q.count() and p.exceptAll(q).count() == 0
+
+
+def test_failing_month_does_not_stop_others(spark, monkeypatch):
+    import streetlens.plans.street_ingest as si
+    real_write = si.write_crimes_table
+
+    def flaky(df, path, replace_months=None):
+        # a made-up storage failure for one month only
+        if "2024-01" in (replace_months or []):
+            raise OSError("disk full while writing 2024-01")
+        return real_write(df, path, replace_months)
+
+    monkeypatch.setattr(si, "write_crimes_table", flaky)
+    lines = archive_lines(spark, [("a1.zip", PUBLISHED, "2023-12-northern-ireland-street.csv", 0, HEADER),
+                                  ("a1.zip", PUBLISHED, "2023-12-northern-ireland-street.csv", 1, STREET_FILE[1])])
+    store = Store(fresh_dir(spark, "flaky"))
+    out = ingest(lines, store, 24, scraped_at=SCRAPED)
+    assert {r["source_month"] for r in out.collect()} == {"2023-12"}
+    runs = {r["target_month"]: r for r in read_parquet_or_empty(spark, store.scrape_runs, SCRAPE_RUNS_SCHEMA).collect()}
+    assert runs["2024-01"]["status"] == "FAILED" and runs["2024-01"]["records_written"] == 0
+    assert "disk full" in runs["2024-01"]["error_message"]
+    assert runs["2023-12"]["status"] == "SUCCESS" and runs["2023-12"]["records_written"] == 1
+    assert runs["2024-02"]["status"] == "SUCCESS"
