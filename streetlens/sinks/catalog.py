@@ -12,18 +12,20 @@ VIEW_NAMES = ("v_crime_by_postcode_month", "v_crime_score_12m", "v_crime_yoy_tre
 
 def register_catalog(spark: SparkSession, store: Store, as_of) -> DataFrame:
     """Create the crimes and scrape_runs tables over the store if absent (never
-    emptied; re-pointed when registered earlier for another store) and
+    emptied; a name registered earlier for another store is re-registered) and
     (re)create the four report views for ``as_of``. Running it again changes
     nothing. Returns (name, kind, rows)."""
     from ..plans.district_reports import district_month_counts, district_scorecard, district_yoy_trend, street_hotspots
+    # a name registered earlier for another store is unregistered first; the
+    # tables are external, so dropping the name never touches their files
+    for name, path in (("crimes", store.crimes), ("scrape_runs", store.scrape_runs)):
+        current = _location(spark, name)
+        if current is not None and current != _qualified(spark, path):
+            spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS crimes ({CRIMES_DDL}) USING parquet "
               f"PARTITIONED BY (source_month, crime_date) LOCATION '{store.crimes}'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS scrape_runs ({SCRAPE_RUNS_DDL}) USING parquet "
               f"LOCATION '{store.scrape_runs}'")
-    # a table registered earlier for another store is pointed at this one; its
-    # files are never touched
-    spark.sql(f"ALTER TABLE crimes SET LOCATION '{store.crimes}'")
-    spark.sql(f"ALTER TABLE scrape_runs SET LOCATION '{store.scrape_runs}'")
     spark.catalog.recoverPartitions("crimes")
     spark.catalog.refreshTable("crimes")
     spark.catalog.refreshTable("scrape_runs")
@@ -40,3 +42,18 @@ def register_catalog(spark: SparkSession, store: Store, as_of) -> DataFrame:
             ("scrape_runs", "table", spark.table("scrape_runs").count())]
     rows += [(name, "view", spark.table(name).count()) for name in VIEW_NAMES]
     return spark.createDataFrame(rows, "name string, kind string, rows bigint")
+
+
+def _qualified(spark: SparkSession, path: str) -> str:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
+def _location(spark: SparkSession, name: str) -> str | None:
+    """Qualified storage location of a registered table, or None."""
+    if not spark.catalog.tableExists(name):
+        return None
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
+    return _qualified(spark, rows[0]["data_type"]) if rows else None

@@ -139,6 +139,12 @@ def test_jdbc_and_catalog(spark):
     assert rows.count() == spark.read.parquet(f"{data}/crimes.parquet").count()
     first = {r["name"]: r["rows"] for r in storage_jobs.register_catalog_job(spark, data).collect()}
     assert first["crimes"] > 0 and len(first) == 6
+    from streetlens.sinks.catalog import register_catalog
+    store = Store(fresh_dir(spark, "catalog"))
+    write_crimes_table(spark.read.parquet(f"{data}/crimes.parquet").limit(50), store.crimes)
+    once = sorted(map(tuple, register_catalog(spark, store, "2024-07-01").collect()))
+    twice = sorted(map(tuple, register_catalog(spark, store, "2024-07-01").collect()))
+    assert once == twice and dict((n, r) for n, _, r in once)["crimes"] == 50
 
 
 # a made-up query-feed response with the feed's dirty cases
