@@ -21,6 +21,8 @@ def register_catalog(spark: SparkSession, store: Store, as_of) -> DataFrame:
     for name, path in (("crimes", store.crimes), ("scrape_runs", store.scrape_runs)):
         current = _location(spark, name)
         if current is not None and current != _qualified(spark, path):
+            if not _is_external(spark, name):
+                raise ValueError(f"table {name} already exists as a managed table elsewhere; not replacing it")
             spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS crimes ({CRIMES_DDL}) USING parquet "
               f"PARTITIONED BY (source_month, crime_date) LOCATION '{store.crimes}'")
@@ -57,3 +59,8 @@ def _location(spark: SparkSession, name: str) -> str | None:
         return None
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").collect()
     return _qualified(spark, rows[0]["data_type"]) if rows else None
+
+
+def _is_external(spark: SparkSession, name: str) -> bool:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Type'").collect()
+    return bool(rows) and rows[0]["data_type"].upper() == "EXTERNAL"
