@@ -22,6 +22,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,7 +77,7 @@ def _sign(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
             if filled:
                 for i, row in zip(filled, signatures([sets[i] for i in filled])):
                     signed[i] = row.tobytes()
-                    classes[i] = window_hashes(sets[i], len(sets[i])).tobytes() + sets[i][:1].tobytes()
+                    classes[i] = xxhash.xxh3_128_digest(sets[i].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(classes, pa.binary()),
                  pa.array(signed, pa.binary())], names=["doc_id", "n_shingles", "class", "signature"])
