@@ -22,7 +22,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
@@ -158,7 +158,7 @@ def _found(rows: list[tuple], length: int) -> pa.RecordBatch:
         names=["anchor", "span_key", "start", "stop"])
 
 
-def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _remove(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, removed, spans = [], [], []
         for text, copies, cuts in zip(*(batch.column(c).to_pylist() for c in ("text", "copies", "cuts"))):
@@ -170,7 +170,10 @@ def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
                 parts.append(text[at:start])
                 gone += max(stop - max(start, at), 0)
                 at = max(at, stop)
-            kept.append(b"".join(parts) + text[at:])
+            parts.append(text[at:])
+            if whole_characters and runs:
+                parts = [part.decode("utf-8", "ignore").encode() for part in parts]
+            kept.append(b"".join(parts))
             removed.append(gone)
             spans.append(runs)
         names = [n for n in batch.schema.names if n not in ("text", "copies", "cuts")]
@@ -179,11 +182,13 @@ def _remove(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
              pa.array(spans, pa.int64())], names=[*names, "kept_bytes", "n_removed", "n_spans"])
 
 
-def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, **keys) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, whole_characters: bool = False,
+                   **keys: Column) -> DataFrame:
     """``docs(doc_id, text)`` without the bytes of any string of ``length`` bytes that starts twice.
 
     One row per document: the columns ``keys``, ``kept_bytes``, ``n_removed`` and
-    ``n_spans``. All places of a string go, also the first. Null text is empty. Equal
+    ``n_spans``. All places of a string go, also the first. Null text is empty. With
+    ``whole_characters``, what is left of a character that is cut in half goes too. Equal
     texts have equal results, so tables are joined on a digest of the text.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
@@ -195,8 +200,8 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, **keys) -> DataF
     place = F.struct("digest", "first")
     twice = runs.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("anchor")
     own = F.col("t.digest").eqNullSafe(F.col("r.digest")) & F.col("t.doc_id").eqNullSafe(F.col("r.doc_id"))
-    firsts = runs.alias("r").join(classes.alias("t"), own, "left_semi")
-    wanted = (firsts.join(twice, "anchor").groupBy("digest", "doc_id")
+    shared = runs.join(twice, "anchor")
+    wanted = (shared.alias("r").join(classes.alias("t"), own, "left_semi").groupBy("digest", "doc_id")
               .agg(F.collect_list(F.struct("anchor", "first", "last", "at")).alias("runs")))
     spans = stored(texts.alias("t").join(wanted.alias("r"), own).select("t.digest", "t.text", "r.runs")
                    .mapInArrow(partial(_cut_spans, length=length), SPANS), "spans")
@@ -213,7 +218,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, **keys) -> DataF
     held = docs.select(*[c.alias(name) for name, c in keys.items()], text.alias("text"),
                        F.unhex(F.md5(text)).alias("digest")).join(changes, "digest", "left").drop("digest")
     ddl = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in held.schema.fields if f.name in keys)
-    return held.mapInArrow(partial(_remove, length=length), ddl + "kept_bytes binary, n_removed long, n_spans long")
+    return held.mapInArrow(partial(_remove, whole_characters=whole_characters), ddl + "kept_bytes binary, n_removed long, n_spans long")
 
 
 def remove_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -229,8 +234,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     A character that is cut in half goes as a whole. Null text stays null, and all other
     columns stay as they are, but for ``n_chars``, which follows the text.
     """
-    left = remove_repeats(docs, row=F.struct(*docs.columns))
-    text = F.when(F.col("row.text").isNull(), None).when(F.col("n_removed") == 0, F.col("row.text")).otherwise(
-        F.regexp_replace(F.decode("kept_bytes", "UTF-8"), "�", ""))
+    left = remove_repeats(docs, whole_characters=True, row=F.struct(*docs.columns))
+    text = F.when(F.col("row.text").isNotNull(), F.col("kept_bytes").cast("string"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     return left.select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])

@@ -8,7 +8,7 @@ import pytest
 from streetlens.llm import column_suffix_dedup, minmax_dedup
 from streetlens.llm.components import component_labels
 
-from .texts import SCHEMA, documents
+from .texts import SCHEMA, documents, prose
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +73,14 @@ def test_repeated_strings_equal_brute_force(spark, docs):
         assert found[i].n_spans == np.count_nonzero(np.diff(np.pad(gone.astype(int), 1)) == 1)
 
 
+def test_characters_cut_in_half_go_as_a_whole(spark):
+    passage = prose(8, 200)  # the two bytes of the letters behind it differ in the second only
+    docs = spark.createDataFrame([(1, "one " + passage + "é end"), (2, "two " + passage + "è end"), (3, None)],
+                                 "doc_id long, text string")
+    left = {r.doc_id: r.text for r in column_suffix_dedup.without_repeats(docs).collect()}
+    assert left == {1: "one end", 2: "two end", 3: None}
+
+
 def test_stages_keep_columns_and_accept_empty_tables(spark, docs):
     for stage in (minmax_dedup.keep_one_of_each, column_suffix_dedup.without_repeats):
         assert stage(docs).columns == docs.columns
