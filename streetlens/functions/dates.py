@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .text import col_of
 
-STRICT_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])$"
+STRICT_MONTH = r"^[0-9]{4}-(0[1-9]|1[0-2])\z"
 EPOCH = dt.date(1970, 1, 1)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from .text import col_of
 
 # Optional sign, digits with an optional point and fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def is_finite(c: Column | str) -> Column:

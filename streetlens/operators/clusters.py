@@ -15,8 +15,6 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 
-MAX_ROUNDS = 200
-
 
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """``vertices(id)`` and undirected ``edges(src, dst)`` with comparable ids;
@@ -24,7 +22,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     both = cut_lineage(both.where(F.col("src") != F.col("dst")).distinct())
     labels = cut_lineage(vertices.select("id", F.col("id").alias("label")))
-    for _ in range(MAX_ROUNDS):
+    while True:
         via = (both.join(labels.select(F.col("id").alias("dst"), F.col("label").alias("nl")), "dst")
                .groupBy(F.col("src").alias("id")).agg(F.min("nl").alias("nl")))
         spread = (labels.join(via, "id", "left")

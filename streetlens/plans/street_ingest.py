@@ -118,7 +118,7 @@ def load_months(lines: DataFrame, months: DataFrame, store: Store, scraped_at=No
                 results[m] = ("SUCCESS", None)
             except Exception as month_exc:
                 log.error("month %s failed: %s", m, month_exc)
-                results[m] = ("FAILED", str(month_exc)[:2000])
+                results[m] = ("FAILED", str(month_exc))
     _write_rejects(rejected, store, month_list)
     completed = now_utc()
     stored = _stored_counts(spark, store, month_list)

@@ -74,7 +74,8 @@ def export_csv(crimes: DataFrame, out_dir: str, label: str = AUDIT_DISTRICT, hea
         data = heads.unionByName(data)
     staging = fresh_dir(spark, "csv-staging")
     (data.repartition("source_month").sortWithinPartitions("source_month", "_k")
-     .select("source_month", "value").write.partitionBy("source_month").text(staging))
+     .select("source_month", "value").write.partitionBy("source_month")
+     .option("maxRecordsPerFile", 0).text(staging))
     fs, jvm = _fs(spark, out_dir)
     fs.mkdirs(jvm.org.apache.hadoop.fs.Path(out_dir))
     result = []
@@ -82,6 +83,8 @@ def export_csv(crimes: DataFrame, out_dir: str, label: str = AUDIT_DISTRICT, hea
         month = r["source_month"]
         folder = jvm.org.apache.hadoop.fs.Path(f"{staging}/source_month={escape_partition_value(spark, month)}")
         parts = [st.getPath() for st in fs.listStatus(folder) if st.getPath().getName().startswith("part-")]
+        if len(parts) != 1:
+            raise RuntimeError(f"month {month} was written as {len(parts)} files instead of one")
         name = f"crimes_{label}_{month}.csv"
         _replace(spark, parts[0], jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{name}"))
         result.append((name, int(r["rows"])))
