@@ -21,7 +21,7 @@ from .store import escape_partition_value
 CSV_READ_OPTIONS = {"quote": '"', "escape": '"', "nullValue": "\u0000", "emptyValue": "",
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                     "dateFormat": "yyyy-MM-dd", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss",
-                    "encoding": "UTF-8", "header": "true"}
+                    "encoding": "UTF-8", "header": "true", "multiLine": "true"}
 
 
 def csv_field(c: str, dtype: str):

@@ -133,6 +133,18 @@ def test_csv_round_trip(spark):
     assert back.count() == crimes.count() and back.exceptAll(crimes.select(*CRIMES_COLUMNS)).count() == 0
 
 
+def test_csv_keeps_every_row_under_a_record_limit(spark, tmp_path):
+    crimes = spark.read.parquet(f"{sf_dir('0.001')}/crimes.parquet").limit(50)
+    crimes = crimes.withColumn("street_name", F.lit("made up,\nfor the test"))
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 10)
+    try:
+        export_csv(crimes, str(tmp_path))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    back = read_csv_export(spark, str(tmp_path))
+    assert back.count() == 50 and back.select("street_name").distinct().collect() == [("made up,\nfor the test",)]
+
+
 def test_jdbc_and_catalog(spark):
     data = sf_dir("0.001")
     rows = storage_jobs.write_crimes_jdbc_job(spark, data)
