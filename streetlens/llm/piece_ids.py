@@ -54,28 +54,57 @@ class PieceCodec:
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces of this model reach from one word into the next")
         self.longest = max(map(len, self.ids))
+        order = {score: n for n, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
+        self.ranks = {piece: order[score] for piece, score in self.scores.items() if len(piece) > 1}
+        self.halves: dict[str, tuple[str, ...]] = {}
         self.steps: dict[tuple[str, str], bool] = {}
         self.known: dict[str, bytes] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """What merging leaves of a short text: the best-scored pair first, the leftmost of equals."""
+    def merged(self, text: str, parts_left: int = 1) -> tuple[str, ...]:
+        """What merging leaves of a short text: the best-scored pair first, the leftmost of equals.
+
+        Merging stops early once only ``parts_left`` parts are left.
+        """
         parts = list(text)
-        while True:
-            best, at = None, -1
-            for i in range(len(parts) - 1):
-                score = self.scores.get(parts[i] + parts[i + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, i
-            if best is None:
-                return parts
+        while len(parts) > parts_left:
+            ranked = [(self.ranks[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ranks]
+            if not ranked:
+                break
+            at = min(ranked)[1]
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
+        return tuple(parts)
+
+    def _halves(self, piece: str) -> tuple[str, ...]:
+        """The two parts whose merge makes a piece last."""
+        if piece not in self.halves:
+            self.halves[piece] = self.merged(piece, 2)
+        return self.halves[piece]
+
+    def _stays_apart(self, left: str, right: str) -> bool:
+        """Whether merging the joined text of two pieces gives the two back.
+
+        Merges are undone from the latest to the earliest on the two sides of the border.
+        The pieces stay apart unless, at some moment, the parts that meet there would
+        have merged before the merge just undone.
+        """
+        limit = len(self.ranks)
+        while True:
+            if self.ranks.get(left + right, limit) < limit:
+                return False
+            of_left, of_right = self.ranks.get(left, -1), self.ranks.get(right, -1)
+            if of_left < 0 and of_right < 0:
+                return True
+            if of_left > of_right:
+                limit, left = of_left, self._halves(left)[1]
+            else:
+                limit, right = of_right + 1, self._halves(right)[0]
 
     def _follows(self, before: str, piece: str) -> bool:
         step = (before, piece)
         if step not in self.steps:
             if len(self.steps) >= KNOWN_STEPS:
                 self.steps.clear()
-            self.steps[step] = self.merged(before + piece) == ([before, piece] if before else [piece])
+            self.steps[step] = self._stays_apart(before, piece) if before else self.merged(piece) == (piece,)
         return self.steps[step]
 
     def _learn(self, words: list[str]) -> None:
