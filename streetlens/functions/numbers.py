@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from .text import col_of
 
-# Optional sign, digits with an optional point and fraction, optional exponent.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
+# Optional sign, digits with a point anywhere or none, optional exponent.
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_finite(c: Column | str) -> Column:
@@ -22,13 +22,6 @@ def finite_or_null(c: Column | str) -> Column:
     return F.when(is_finite(c), c)
 
 
-def parse_decimal(c: Column | str) -> Column:
-    """A finite double from decimal text, else NULL (no NaN, Infinity or words)."""
-    c = col_of(c)
-    parsed = F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
-    return finite_or_null(parsed)
-
-
 def round1(c: Column | str) -> Column:
     """Round to one decimal, half to even, on the double's shortest decimal form."""
     return F.bround(col_of(c).cast("double"), 1)

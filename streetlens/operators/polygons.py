@@ -2,10 +2,10 @@
 
 A ring is text 'lat,lng:lat,lng:...'. Each area is given the grid cells of its
 bounding box at the finest of a few fixed cell sizes that keeps it to at most
-MAX_AREA_CELLS cells, so a continent-sized area costs no more cells than a
-street-sized one. Points are reduced to distinct street nodes first, carry
-their cell at every level, and equi-join the areas on (level, cell); only then
-is the bounding box and the crossing count evaluated.
+MAX_AREA_CELLS cells; a larger area gets the one cell of the last level, which
+holds every point. Points are reduced to distinct street nodes first, carry
+their cell at every level, and equi-join the boxes on (level, cell). Rings join
+the points that lie in their box, so vertices are never copied per cell.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def parse_rings(areas: DataFrame) -> DataFrame:
     """Add ``ring`` (array of struct(lat, lng), closing repeat dropped) and
     ``invalid_reason`` (NULL for a usable ring)."""
     tokens = F.split(F.col("poly"), ":", -1)
-    parts = F.transform(tokens, lambda t: F.transform(F.split(t, ",", -1), lambda x: F.trim(x)))
+    parts = F.transform(tokens, lambda t: F.transform(F.split(t, ",", -1), lambda x: F.regexp_replace(x, r"^\s+|\s+$", "")))
     first, second = (lambda p: F.get(p, 0)), (lambda p: F.get(p, 1))
     ok_token = lambda p: F.coalesce(
         (F.size(p) == 2) & first(p).rlike(DECIMAL_TEXT) & second(p).rlike(DECIMAL_TEXT)
@@ -65,34 +65,48 @@ def inside(ring: Column, lat: Column, lng: Column) -> Column:
     return F.aggregate(edges, zero, step, lambda acc: acc["c"] % 2 == 1)
 
 
+def _cell(degrees: Column, level: int) -> Column:
+    """Cell number at a level; the level after the last cell size has a single cell."""
+    return F.floor(degrees / LEVEL_CELLS_DEG[level]) if level < len(LEVEL_CELLS_DEG) else F.lit(0).cast("long")
+
+
 def _area_cells(rings: DataFrame) -> DataFrame:
+    """Bounding box of each ring and the cells it touches."""
     lats = F.transform("ring", lambda v: v["lat"])
     lngs = F.transform("ring", lambda v: v["lng"])
-    b = rings.select("*", F.array_min(lats).alias("lat0"), F.array_max(lats).alias("lat1"),
+    b = rings.select("ring_key", F.array_min(lats).alias("lat0"), F.array_max(lats).alias("lat1"),
                      F.array_min(lngs).alias("lng0"), F.array_max(lngs).alias("lng1"))
-    span = lambda c: ((F.floor(F.col("lat1") / c) - F.floor(F.col("lat0") / c) + 1)
-                      * (F.floor(F.col("lng1") / c) - F.floor(F.col("lng0") / c) + 1))
-    level = F.lit(len(LEVEL_CELLS_DEG) - 1)
-    for i in reversed(range(len(LEVEL_CELLS_DEG) - 1)):
-        level = F.when(span(LEVEL_CELLS_DEG[i]) <= MAX_AREA_CELLS, F.lit(i)).otherwise(level)
-    b = b.withColumn("_lvl", level)
-    size = F.element_at(F.array(*[F.lit(c) for c in LEVEL_CELLS_DEG]), F.col("_lvl") + 1)
-    return (b.withColumn("_cy", F.explode(F.sequence(F.floor(F.col("lat0") / size), F.floor(F.col("lat1") / size))))
-            .withColumn("_cx", F.explode(F.sequence(F.floor(F.col("lng0") / size), F.floor(F.col("lng1") / size)))))
+    farthest = F.greatest(*[F.abs(c) for c in ("lat0", "lat1", "lng0", "lng1")])
+    covered = _level_cells(len(LEVEL_CELLS_DEG))
+    for i in reversed(range(len(LEVEL_CELLS_DEG))):
+        size = LEVEL_CELLS_DEG[i]
+        most = ((F.col("lat1") - F.col("lat0")) / size + 2) * ((F.col("lng1") - F.col("lng0")) / size + 2)
+        covered = F.when((farthest <= 1000) & (most <= MAX_AREA_CELLS), _level_cells(i)).otherwise(covered)
+    return (b.withColumn("_c", covered).withColumn("_cy", F.explode("_c.ys")).withColumn("_cx", F.explode("_c.xs"))
+            .withColumn("_lvl", F.col("_c.lvl")).drop("_c"))
+
+
+def _level_cells(level: int) -> Column:
+    span = lambda low, high: F.sequence(_cell(F.col(low), level), _cell(F.col(high), level))
+    return F.struct(F.lit(level).alias("lvl"), span("lat0", "lat1").alias("ys"), span("lng0", "lng1").alias("xs"))
 
 
 def nodes_in_areas(nodes: DataFrame, areas: DataFrame) -> DataFrame:
     """(area columns, node columns) for every node inside a valid area."""
-    rings = parse_rings(areas).where(F.col("invalid_reason").isNull()).drop("invalid_reason")
+    valid = (parse_rings(areas).where(F.col("invalid_reason").isNull()).drop("invalid_reason")
+             .withColumn("ring_key", F.sha2("poly", 256)))
+    rings = valid.groupBy("ring_key").agg(F.first("ring").alias("ring"))
     cells = broadcast_if_small(_area_cells(rings))
-    pts = finite_points(nodes).withColumn("_lvl", F.explode(F.sequence(F.lit(0), F.lit(len(LEVEL_CELLS_DEG) - 1))))
-    size = F.element_at(F.array(*[F.lit(c) for c in LEVEL_CELLS_DEG]), F.col("_lvl") + 1)
-    pts = pts.withColumn("_cy", F.floor(F.col("latitude") / size)).withColumn("_cx", F.floor(F.col("longitude") / size))
-    j = pts.join(cells, ["_lvl", "_cy", "_cx"])
+    levels = F.array(*[F.struct(F.lit(i).alias("lvl"), _cell(F.col("latitude"), i).alias("cy"),
+                                _cell(F.col("longitude"), i).alias("cx")) for i in range(len(LEVEL_CELLS_DEG) + 1)])
+    pts = (finite_points(nodes).withColumn("_l", F.explode(levels))
+           .select(*nodes.columns, F.col("_l.lvl").alias("_lvl"), F.col("_l.cy").alias("_cy"), F.col("_l.cx").alias("_cx")))
     box = ((F.col("latitude") >= F.col("lat0")) & (F.col("latitude") <= F.col("lat1"))
            & (F.col("longitude") >= F.col("lng0")) & (F.col("longitude") <= F.col("lng1")))
-    return (j.where(box).where(inside(F.col("ring"), F.col("latitude"), F.col("longitude")))
-            .drop("_lvl", "_cy", "_cx", "lat0", "lat1", "lng0", "lng1", "ring"))
+    boxed = pts.join(cells, ["_lvl", "_cy", "_cx"]).where(box).select("ring_key", *nodes.columns)
+    hits = (boxed.join(rings, "ring_key").where(inside(F.col("ring"), F.col("latitude"), F.col("longitude")))
+            .drop("ring"))
+    return valid.select("ring_key", *areas.columns).join(hits, "ring_key").drop("ring_key")
 
 
 def crimes_in_polygon(crimes: DataFrame, areas: DataFrame, month: str) -> DataFrame:

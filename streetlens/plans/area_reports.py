@@ -71,7 +71,8 @@ def area_summary(crimes: DataFrame, requests: DataFrame, gazetteer: DataFrame, a
     geo = geocode_requests(requests, gazetteer)
     req = geo.select(
         "request_id", postcode_display("postcode").alias("postcode"), "found", "matched",
-        "latitude", "longitude",
+        F.when(F.col("found"), F.col("latitude")).alias("latitude"),
+        F.when(F.col("found"), F.col("longitude")).alias("longitude"),
         F.coalesce(F.col("radius_m"), F.lit(DEFAULT_RADIUS_M)).cast("int").alias("radius_metres"),
         F.coalesce(F.col("months"), F.lit(DEFAULT_MONTHS)).cast("int").alias("months_analysed"))
     combos = (req.where("found").select("matched", "latitude", "longitude", "radius_metres", "months_analysed")
@@ -85,17 +86,23 @@ def area_summary(crimes: DataFrame, requests: DataFrame, gazetteer: DataFrame, a
     near = within_radius(nodes, combos, F.col("radius_metres"))
     near = near.where(in_trailing_window("crime_date", as_of, F.col("months_analysed")))
     keys = ["matched", "radius_metres", "months_analysed"]
-    by_cat = (near.groupBy(*keys, "category_name").agg(F.sum("cnt").alias("total"))
-              .groupBy(*keys).agg(F.sort_array(F.collect_list(
-                  F.struct((-F.col("total")).alias("k"), "category_name", "total"))).alias("c")))
-    by_cat = by_cat.select(*keys, F.transform("c", lambda x: F.struct(
+    # both lists come from one pass over the joined rows: each group counts once for its
+    # category and once for its month
+    labels = F.array(F.struct(F.lit(True).alias("is_category"), F.col("category_name").alias("label")),
+                     F.struct(F.lit(False).alias("is_category"), F.col("crime_month").alias("label")))
+    totals = (near.groupBy(*keys, "category_name", "crime_month").agg(F.sum("cnt").alias("cnt"))
+              .withColumn("l", F.explode(labels)).groupBy(*keys, "l").agg(F.sum("cnt").alias("total")))
+    lists = totals.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.when(F.col("l.is_category"), F.struct(
+            (-F.col("total")).alias("k"), F.col("l.label").alias("category_name"), "total")))).alias("c"),
+        F.sort_array(F.collect_list(F.when(~F.col("l.is_category"), F.struct(
+            F.col("l.label").alias("crime_month"), "total")))).alias("monthly_trend"))
+    lists = lists.select(*keys, "monthly_trend", F.transform("c", lambda x: F.struct(
         x["category_name"].alias("category_name"), x["total"].alias("total"),
         x["total"].alias("recent"))).alias("by_category"))
-    trend = (near.groupBy(*keys, "crime_month").agg(F.sum("cnt").alias("total"))
-             .groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("crime_month", "total"))).alias("monthly_trend")))
     cat_type = "array<struct<category_name:string,total:bigint,recent:bigint>>"
     trend_type = "array<struct<crime_month:string,total:bigint>>"
-    out = (req.join(by_cat, keys, "left").join(trend, keys, "left")
+    out = (req.join(lists, keys, "left")
            .withColumn("by_category", F.coalesce("by_category", F.array().cast(cat_type)))
            .withColumn("monthly_trend", F.coalesce("monthly_trend", F.array().cast(trend_type)))
            .withColumn("total_crimes", F.aggregate("by_category", F.lit(0).cast("bigint"),
@@ -338,8 +345,7 @@ FROM api_payloads a JOIN fc ON fc.crime_month = a.query_month
 WHERE a.query_lat IS NOT NULL AND a.query_lng IS NOT NULL AND isfinite(a.query_lat) AND isfinite(a.query_lng)"""
 
 GEOCODE_REQUESTS_SQL = f"""WITH {PROBES_SQL}
-SELECT request_id, postcode, normalised, CASE WHEN found THEN g_matched END AS matched,
-       CASE WHEN found THEN g_lat END AS latitude, CASE WHEN found THEN g_lng END AS longitude, found
+SELECT request_id, postcode, normalised, g_matched AS matched, g_lat AS latitude, g_lng AS longitude, found
 FROM geo"""
 
 UNRESOLVED_POSTCODES_SQL = f"""WITH {PROBES_SQL}
@@ -413,15 +419,15 @@ FROM r LEFT JOIN bc ON bc.request_id = r.request_id LEFT JOIN mt ON mt.request_i
 
 
 _RINGS_SQL = r"""parts AS (
-  SELECT area_id, list_transform(string_split(poly, ':'), lambda t: list_transform(string_split(t, ','), lambda x: trim(x))) AS p
+  SELECT area_id, list_transform(string_split(poly, ':'), lambda t: list_transform(string_split(t, ','), lambda x: regexp_replace(x, '^\s+|\s+$', '', 'g'))) AS p
   FROM custom_areas
 ),
 verts AS (
   SELECT area_id, list_transform(p, lambda q: {'lat': CAST(q[1] AS DOUBLE), 'lng': CAST(q[2] AS DOUBLE)}) AS v
   FROM parts
   WHERE list_bool_and(list_transform(p, lambda q: len(q) = 2
-    AND regexp_matches(q[1], '^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$')
-    AND regexp_matches(q[2], '^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$')
+    AND regexp_matches(q[1], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
+    AND regexp_matches(q[2], '^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$')
     AND isfinite(TRY_CAST(q[1] AS DOUBLE)) AND isfinite(TRY_CAST(q[2] AS DOUBLE))))
 ),
 rings AS (

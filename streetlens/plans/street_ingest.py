@@ -1,8 +1,8 @@
 """Loading monthly street files from landed archives into the stored table.
 
 One Spark job reads, splits, validates and normalises all selected months at
-once and writes them with one partition-overwrite write. If that write fails,
-the months are retried one by one so a single bad month does not stop the
+once and writes them with one partition-overwrite write. If that job fails,
+the months are loaded one by one so a single bad month does not stop the
 others; every processed month gets an audit row. Rejected lines are kept with
 their month, line number, text and reason.
 """
@@ -24,6 +24,8 @@ from ..schemas import CRIMES_COLUMNS, REJECTS_SCHEMA, SCRAPE_RUNS_SCHEMA, STREET
 from ..session import cut_lineage, fresh_dir
 from ..sinks.audit import append_audit, audit_row, now_utc
 from ..sinks.crimes_table import write_crimes_table
+from ..sinks.csv_export import export_csv
+from ..sinks.router import MODES
 from ..sinks.store import (Store, escape_partition_value, list_dirs, read_crimes_table, read_parquet_or_empty,
                            unescape_partition_value)
 from ..sources.street_files import (extract_street_lines, latest_issue_files, latest_month_lines,
@@ -84,54 +86,60 @@ def validation_counts(validated: DataFrame) -> DataFrame:
 
 def load_months(lines: DataFrame, months: DataFrame, store: Store, scraped_at=None,
                 suffix: str = STREET_FILE_SUFFIX, audit: bool = True,
-                files: DataFrame | None = None) -> list[tuple]:
+                files: DataFrame | None = None, output: str = "table") -> list[tuple]:
     """Load the latest issue of each listed month into the store.
 
-    Returns the audit rows written. ``files`` overrides which file each month
-    is loaded from (archive, member, source_month).
+    ``output`` is 'table', 'csv' or 'both'; exports alone leave no audit rows.
+    Returns the audit rows. ``files`` overrides which file each month is loaded
+    from (archive, member, source_month).
     """
+    if output not in MODES:
+        raise ValueError(f"output must be one of {MODES}")
     spark = lines.sparkSession
     scraped_at = scraped_at or default_scraped_at(lines)
     month_list = sorted(r["source_month"] for r in months.select("source_month").distinct().collect())
     if not month_list:
         return []
     if files is None:
-        files = latest_issue_files(lines, suffix).where(F.col("source_month").isin(month_list))
-    month_lines = month_file_lines(lines, files)
-    # validated lines are materialised once in the checkpoint folder: the table
-    # write, the reject quarantine and the counts all read them from there
-    checked = cut_lineage(validate_street_rows(split_street_rows(month_lines, keep_line=True)))
-    accepted = normalise_street_rows(checked.where("status = 'accepted'"), scraped_at)
-    rejected = checked.where("status = 'rejected'").select(
-        "source_month", "line_no", "reason", "line", "archive", "member")
-    started = now_utc()
-    results: dict[str, tuple[str, str | None]] = {}
+        files = latest_issue_files(lines, suffix)
+
+    def load(some: list[str]) -> list[tuple]:
+        started = now_utc()
+        accepted = _load(month_file_lines(lines, files.where(F.col("source_month").isin(some))),
+                         some, store, scraped_at, output)
+        completed = now_utc()
+        return [audit_row(m, started, completed, "SUCCESS", accepted.get(m, 0)) for m in some]
+
     try:
-        write_crimes_table(accepted.select(*CRIMES_COLUMNS), store.crimes, replace_months=month_list)
-        results = {m: ("SUCCESS", None) for m in month_list}
+        rows = load(month_list)
     except Exception as exc:
-        log.warning("batch load failed (%s); retrying month by month", exc)
+        log.warning("loading all months at once failed (%s); loading them one by one", exc)
+        rows = []
         for m in month_list:
+            started = now_utc()
             try:
-                write_crimes_table(accepted.where(F.col("source_month") == m).select(*CRIMES_COLUMNS),
-                                   store.crimes, replace_months=[m])
-                results[m] = ("SUCCESS", None)
+                rows += load([m])
             except Exception as month_exc:
                 log.error("month %s failed: %s", m, month_exc)
-                results[m] = ("FAILED", str(month_exc))
-    _write_rejects(rejected, store, month_list)
-    completed = now_utc()
-    stored = _stored_counts(spark, store, month_list)
-    rows = [audit_row(m, started, completed, status, stored.get(m, 0), err)
-            for m, (status, err) in sorted(results.items())]
-    if audit:
+                rows.append(audit_row(m, started, now_utc(), "FAILED", 0, str(month_exc)))
+    if audit and output != "csv":
         append_audit(spark, rows, store.scrape_runs)
     return rows
 
 
-def _stored_counts(spark: SparkSession, store: Store, months: list[str]) -> dict[str, int]:
-    table = read_crimes_table(spark, store.crimes).where(F.col("source_month").isin(months))
-    return {r["source_month"]: r["n"] for r in table.groupBy("source_month").agg(F.count(F.lit(1)).alias("n")).collect()}
+def _load(month_lines: DataFrame, months: list[str], store: Store, scraped_at, output: str) -> dict[str, int]:
+    """Parse and deliver the lines of some months; returns the accepted lines per month."""
+    # validated lines are materialised once in the checkpoint folder: the outputs,
+    # the reject quarantine and the counts all read them from there
+    checked = cut_lineage(validate_street_rows(split_street_rows(month_lines, keep_line=True)))
+    accepted = normalise_street_rows(checked.where("status = 'accepted'"), scraped_at).select(*CRIMES_COLUMNS)
+    if output != "csv":
+        write_crimes_table(accepted, store.crimes, replace_months=months)
+    if output != "table":
+        export_csv(accepted, store.exports)
+    _write_rejects(checked.where("status = 'rejected'").select(
+        "source_month", "line_no", "reason", "line", "archive", "member"), store, months)
+    return {r["source_month"]: r["accepted"] for r in validation_counts(checked).collect()}
 
 
 def _write_rejects(rejected: DataFrame, store: Store, months: list[str]) -> None:
@@ -154,9 +162,10 @@ def _write_rejects(rejected: DataFrame, store: Store, months: list[str]) -> None
 
 def ingest(lines: DataFrame, store: Store, months: int | None = DEFAULT_BACKFILL_MONTHS,
            month: str | None = None, latest: bool = False, scraped_at=None,
-           suffix: str = STREET_FILE_SUFFIX) -> DataFrame:
+           suffix: str = STREET_FILE_SUFFIX, output: str = "table") -> DataFrame:
     """Backfill the newest ``months`` months, or only the latest month, or one
-    named month; returns the stored rows of the loaded months."""
+    named month, into the table, CSV exports or both; returns the stored rows of
+    these months."""
     if month is not None:
         selection = select_month(lines, month, suffix)
     elif latest:
@@ -165,7 +174,7 @@ def ingest(lines: DataFrame, store: Store, months: int | None = DEFAULT_BACKFILL
         selection = select_last_months(lines, months, suffix)
     chosen = [r["source_month"] for r in selection.collect()]
     if chosen:
-        load_months(lines, selection, store, scraped_at, suffix)
+        load_months(lines, selection, store, scraped_at, suffix, output=output)
     return read_crimes_table(lines.sparkSession, store.crimes).where(F.col("source_month").isin(chosen))
 
 

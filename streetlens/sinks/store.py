@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..schemas import CRIMES_COLUMNS, CRIMES_SCHEMA
@@ -38,8 +37,8 @@ class Store:
         return f"{self.root}/api_quarantine"
 
     @property
-    def loaded_issues(self) -> str:
-        return f"{self.root}/loaded_issues"
+    def landed_lines(self) -> str:
+        return f"{self.root}/landed_lines"
 
     @property
     def exports(self) -> str:
@@ -89,7 +88,3 @@ def read_crimes_table(spark: SparkSession, path: str) -> DataFrame:
     """The stored incident table with its declared types (partition folders
     source_month and crime_date become columns)."""
     return read_parquet_or_empty(spark, path, CRIMES_SCHEMA).select(*CRIMES_COLUMNS)
-
-
-def empty_like(df: DataFrame) -> DataFrame:
-    return df.limit(0).where(F.lit(False))
