@@ -50,7 +50,10 @@ def shingle_set(text: bytes, size: int, hashes: WordHashes) -> np.ndarray:
     A text of fewer words has one shingle of them all; a text without words has none.
     """
     words = hashes.of(text.lower().split())
-    return np.unique(window_hashes(words, min(size, len(words)))) if len(words) else _EMPTY
+    if not len(words):
+        return _EMPTY
+    shingles = np.sort(window_hashes(words, min(size, len(words))))
+    return shingles[np.append(True, shingles[1:] != shingles[:-1])]
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:

@@ -13,20 +13,20 @@ CACHED_WORDS = 400_000
 
 
 class WordHashes(dict):
-    """Hash of each word, remembered because words repeat within a corpus.
+    """The eight bytes of each word's hash, remembered because words repeat within a corpus.
 
     The table empties itself when it holds ``CACHED_WORDS`` words, which bounds
     its memory and changes no hash.
     """
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        value = self[word] = xxhash.xxh3_64_digest(word)
         return value
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.uint64)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
