@@ -53,11 +53,13 @@ class PieceCodec:
             self.bytes_of.append(raw)
         if any(SPACE in piece.lstrip(SPACE) for piece in self.ids):
             raise ValueError("pieces of this model reach from one word into the next")
-        self.longest = max(map(len, self.ids))
         order = {score: n for n, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
         self.ranks = {piece: order[score] for piece, score in self.scores.items() if len(piece) > 1}
         self.halves: dict[str, tuple[str, ...]] = {}
         self.steps: dict[tuple[str, str], bool] = {}
+        self.starts = {piece[:n] for piece in self.ids for n in range(len(piece) + 1)}
+        self.tails: dict[str, tuple[str, tuple[str, ...]]] = {}
+        self.coded = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         self.known: dict[str, bytes] = {}
 
     def merged(self, text: str, parts_left: int = 1) -> tuple[str, ...]:
@@ -100,42 +102,65 @@ class PieceCodec:
                 limit, right = of_right + 1, self._halves(right)[0]
 
     def _follows(self, before: str, piece: str) -> bool:
-        step = (before, piece)
-        if step not in self.steps:
-            if len(self.steps) >= KNOWN_STEPS:
-                self.steps.clear()
-            self.steps[step] = self._stays_apart(before, piece) if before else self.merged(piece) == (piece,)
-        return self.steps[step]
+        """Whether ``piece`` may come after ``before``, which is empty at the start of a word."""
+        if len(self.steps) >= KNOWN_STEPS:
+            self.steps.clear()
+        stays = self._stays_apart(before, piece) if before else self.merged(piece) == (piece,)
+        self.steps[before, piece] = stays
+        return stays
+
+    def _tail(self, text: str) -> tuple[str, tuple[str, ...]]:
+        """The longest end of ``text`` that starts a piece, and all pieces ``text`` ends with, longest first.
+
+        That end is all a longer text needs to know of ``text`` to find its own pieces. A
+        character without a piece counts as one, spelled in bytes.
+        """
+        if len(self.tails) >= KNOWN_STEPS:
+            self.tails.clear()
+        ends = [text[at:] for at in range(len(text))]
+        start = next((end for end in ends if end in self.starts), "")
+        if text[-1] not in self.coded:
+            self.coded[text[-1]] = b"".join(self.byte_ids[b].to_bytes(4, "little") for b in text[-1].encode())
+        self.tails[text] = start, tuple(end for end in ends if end in self.ids or len(end) == 1)
+        return self.tails[text]
 
     def _learn(self, words: list[str]) -> None:
-        """Encode new words in sorted order; ``last[n]`` is the last piece of a prefix of ``n`` characters."""
-        last, previous = [""], ""
+        """Encode new words in sorted order.
+
+        ``last[n]`` is the last piece of a prefix of ``n`` characters, and ``tails[n]`` the
+        end of that prefix that a longer piece may start with.
+        """
+        last, tails, previous = [""], [""], ""
         for word in sorted(words):
             shared = len(os.path.commonprefix((previous, word)))
-            del last[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                for start in range(max(end - self.longest, 0), end):
-                    piece = word[start:end]
-                    if (piece in self.ids or end - start == 1) and self._follows(last[start], piece):
+            del last[shared + 1:], tails[shared + 1:]
+            tail = tails[-1]
+            for end, character in enumerate(word[shared:], shared + 1):
+                text = tail + character
+                tail, pieces = self.tails.get(text) or self._tail(text)
+                tails.append(tail)
+                for piece in pieces:
+                    before = last[end - len(piece)]
+                    stays = self.steps.get((before, piece))
+                    if stays or stays is None and self._follows(before, piece):
                         last.append(piece)
                         break
-            pieces, end = [], len(word)
+            path, end = [], len(word)
             while end:
-                pieces.append(last[end])
+                path.append(self.coded[last[end]])
                 end -= len(last[end])
-            ids = []
-            for piece in reversed(pieces):
-                ids += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
-            self.known[word] = np.array(ids, "<i4").tobytes()
+            self.known[word] = b"".join(reversed(path))
             previous = word
 
     def encode_all(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         split = [MARKED_WORD.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
         distinct = set().union(*split)
-        if len(self.known) + len(distinct) > KNOWN_WORDS:
+        fresh = distinct - self.known.keys()
+        if len(self.known) + len(fresh) > KNOWN_WORDS:
             self.known.clear()
-        self._learn(list(distinct - self.known.keys()))
+            fresh = distinct
+        self._learn(list(fresh))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, ids: list[int]) -> str:
