@@ -41,8 +41,3 @@ def dedupe_by_street_node(crimes: DataFrame) -> DataFrame:
     longitude), latest loaded winning."""
     return latest_per_key(crimes, ["postcode_district", "crime_date", "category", "street_name",
                                    "latitude", "longitude"])
-
-
-DEDUPE_LATEST_SQL = """SELECT {cols} FROM (
-  SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY scraped_at DESC, {desc_cols}) AS _r FROM {source}
-) WHERE _r = 1"""

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_start_or_epoch
 from ..functions.numbers import DECIMAL_TEXT, is_finite
 from ..functions.text import blank_to_null, slug, trim_controls
-from ..schemas import BULK_DISTRICT, BULK_ENDPOINT_PREFIX, BULK_LOCATION_TYPE, CRIMES_COLUMNS
+from ..schemas import BULK_DISTRICT, BULK_ENDPOINT_PREFIX, BULK_LOCATION_TYPE
 
 # Positions (0-based) of the fields the loader reads, in a 12-field layout:
 # Crime ID, Month, Reported by, Falls within, Longitude, Latitude, Location,
@@ -105,7 +105,3 @@ def street_rows_pipeline(month_lines: DataFrame, scraped_at) -> tuple[DataFrame,
     rejected = checked.where("status = 'rejected'").select(
         "source_month", "line_no", "reason", "line", "archive", "member")
     return accepted, rejected
-
-
-def crimes_columns(df: DataFrame) -> DataFrame:
-    return df.select(*CRIMES_COLUMNS)

@@ -39,7 +39,6 @@ SCRAPE_RUNS_SCHEMA = _struct([
     ("run_id", _S), ("target_month", _S), ("postcode_district", _S), ("started_at", _TS), ("completed_at", _TS),
     ("status", _S), ("records_found", _I), ("records_written", _I), ("error_message", _S)])
 
-REJECTS_DDL = "source_month STRING, line_no INT, reason STRING, line STRING, archive STRING, member STRING"
 REJECTS_SCHEMA = _struct([("source_month", _S), ("line_no", _I), ("reason", _S), ("line", _S),
                           ("archive", _S), ("member", _S)])
 
@@ -51,17 +50,9 @@ API_PAYLOADS_DDL = (
     "http_status INT, body STRING"
 )
 
-QUARANTINE_DDL = "payload_id BIGINT, reason STRING, http_status INT, body STRING, fetched_at TIMESTAMP"
 QUARANTINE_SCHEMA = _struct([("payload_id", _L), ("reason", _S), ("http_status", _I), ("body", _S),
                              ("fetched_at", _TS)])
 
-API_INCIDENT_DDL = (
-    "payload_id BIGINT, position INT, category STRING, persistent_id STRING, id STRING, "
-    "month STRING, context STRING, location_type STRING, location_subtype STRING, "
-    "location STRUCT<latitude: STRING, longitude: STRING, street: STRUCT<id: BIGINT, name: STRING>>, "
-    "outcome_status STRUCT<category: STRING, date: STRING>"
-)
-
 GAZETTEER_DDL = "postcode STRING, latitude DOUBLE, longitude DOUBLE"
 POSTCODE_REQUESTS_DDL = "request_id BIGINT, postcode STRING, radius_m INT, months INT, requested_at TIMESTAMP"
 CUSTOM_AREAS_DDL = "area_id STRING, area_name STRING, poly STRING"

@@ -14,7 +14,8 @@ def register_catalog(spark: SparkSession, store: Store, as_of) -> DataFrame:
     """Create the crimes and scrape_runs tables over the store if absent (never
     emptied; a name registered earlier for another store is re-registered) and
     (re)create the four report views for ``as_of``. Running it again changes
-    nothing. Returns (name, kind, rows)."""
+    nothing. Other sessions of the same Spark application read the views as
+    ``global_temp.<name>``. Returns (name, kind, rows)."""
     from ..plans.district_reports import district_month_counts, district_scorecard, district_yoy_trend, street_hotspots
     # a name registered earlier for another store is unregistered first; the
     # tables are external, so dropping the name never touches their files
@@ -40,6 +41,7 @@ def register_catalog(spark: SparkSession, store: Store, as_of) -> DataFrame:
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)
+        df.createOrReplaceGlobalTempView(name)
     rows = [("crimes", "table", spark.table("crimes").count()),
             ("scrape_runs", "table", spark.table("scrape_runs").count())]
     rows += [(name, "view", spark.table(name).count()) for name in VIEW_NAMES]

@@ -6,7 +6,7 @@ line_no, line) that the street-file pipeline consumes.
 Zip archives: Spark lists the archive paths (the binary-file source without
 its content column, so no bytes reach the driver); one pandas task per archive
 lists its members, members are spread over tasks, and each task opens only its
-own member and emits its physical lines. Workers need only the standard
+own member and emits its physical lines in chunks. Workers need only the standard
 library and a path every executor can open.
 """
 
@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+LINES_AT_ONCE = 50_000
+LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 LINES_SCHEMA = "archive string, published_at timestamp, member string, line_no int, line string"
 MEMBERS_SCHEMA = "archive_path string, archive string, published_at timestamp, member string"
 
@@ -45,20 +47,20 @@ def _list_members(batches):
 
 
 def _read_members(batches):
+    import io
     import zipfile
+    from itertools import batched
+    columns = ["archive", "published_at", "member", "line_no", "line"]
     for pdf in batches:
-        rows = []
         for path, name, published, member in zip(pdf["archive_path"], pdf["archive"], pdf["published_at"], pdf["member"]):
             if member.endswith("/"):
-                rows.append((name, published, member, None, None))
+                yield pd.DataFrame([(name, published, member, None, None)], columns=columns)
                 continue
-            with _open(path) as fh, zipfile.ZipFile(fh) as zf:
-                text = zf.read(member).decode("utf-8", errors="replace")
-            lines = text.split("\n")
-            if lines and lines[-1] == "":
-                lines.pop()
-            rows.extend((name, published, member, i, s) for i, s in enumerate(lines))
-        yield pd.DataFrame(rows, columns=["archive", "published_at", "member", "line_no", "line"])
+            with _open(path) as fh, zipfile.ZipFile(fh) as zf, zf.open(member) as raw:
+                lines = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="\n")
+                for some in batched(enumerate(lines), LINES_AT_ONCE):
+                    yield pd.DataFrame([(name, published, member, i, line.removesuffix("\n")) for i, line in some],
+                                       columns=columns)
 
 
 def read_archives(spark: SparkSession, paths: str | list[str], suffix: str | None = None,
@@ -70,11 +72,23 @@ def read_archives(spark: SparkSession, paths: str | list[str], suffix: str | Non
     ``member_tasks`` tasks (default: the session's shuffle partitions).
     """
     listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.zip")
-               .load(paths).select("path", "modificationTime"))
-    members = listing.mapInPandas(_list_members, MEMBERS_SCHEMA)
+               .load(paths))
+    return _archive_lines(listing, suffix, member_tasks)
+
+
+def stream_archives(spark: SparkSession, folder: str, suffix: str | None = None,
+                    member_tasks: int | None = None) -> DataFrame:
+    """As read_archives, for zip archives as they land in ``folder``; each is read once."""
+    listing = (spark.readStream.format("binaryFile").schema(LISTING_SCHEMA).option("pathGlobFilter", "*.zip")
+               .load(folder))
+    return _archive_lines(listing, suffix, member_tasks)
+
+
+def _archive_lines(listing: DataFrame, suffix: str | None, member_tasks: int | None) -> DataFrame:
+    members = listing.select("path", "modificationTime").mapInPandas(_list_members, MEMBERS_SCHEMA)
     if suffix:
         members = members.where(F.col("member").endswith(suffix) | F.col("member").endswith("/"))
-    n = member_tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = member_tasks or int(listing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return members.repartition(n, "archive", "member").mapInPandas(_read_members, LINES_SCHEMA)
 
 

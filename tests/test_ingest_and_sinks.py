@@ -9,6 +9,7 @@ from streetlens.plans import api_ingest, storage_jobs, stream_jobs, street_inges
 from streetlens.plans.street_ingest import ingest, load_months, reconcile_loads, resume_backfill
 from streetlens.schemas import CRIMES_COLUMNS, SCRAPE_RUNS_SCHEMA
 from streetlens.session import fresh_dir
+from streetlens.sinks import jdbc
 from streetlens.sinks.crimes_table import write_crimes_table
 from streetlens.sinks.csv_export import export_csv, read_csv_export
 from streetlens.sinks.store import Store, read_crimes_table, read_parquet_or_empty
@@ -157,6 +158,22 @@ def test_jdbc_and_catalog(spark):
     once = sorted(map(tuple, register_catalog(spark, store, "2024-07-01").collect()))
     twice = sorted(map(tuple, register_catalog(spark, store, "2024-07-01").collect()))
     assert once == twice and dict((n, r) for n, _, r in once)["crimes"] == 50
+    other = spark.newSession()
+    assert all(other.table(f"global_temp.{n}").count() == r for n, kind, r in once if kind == "view")
+
+
+def test_a_retried_task_sends_no_rows_to_the_database(monkeypatch):
+    class Context:
+        attempt = 0
+
+        def attemptNumber(self):
+            return self.attempt
+    context = Context()
+    monkeypatch.setattr(jdbc.TaskContext, "get", lambda: context)
+    assert list(jdbc.first_attempt_only(iter(["rows"]))) == ["rows"]
+    context.attempt = 1
+    with pytest.raises(RuntimeError):
+        next(jdbc.first_attempt_only(iter(["rows"])))
 
 
 # a made-up query-feed response with the feed's dirty cases

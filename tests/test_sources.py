@@ -7,8 +7,9 @@ import zipfile
 
 from streetlens.plans.street_ingest import ingest, select_last_months
 from streetlens.session import fresh_dir
-from streetlens.sinks.store import Store
-from streetlens.sources.archives import read_archives, read_street_files
+from streetlens.sinks.store import Store, read_crimes_table
+from streetlens.sources.archives import read_archives, read_street_files, stream_archives
+from streetlens.streaming.loaders import start_archive_loader
 
 HEADER = "Crime ID,Month,Reported by,Falls within,Longitude,Latitude,Location,LSOA code,LSOA name,Crime type,Last outcome category,Context"
 # made-up monthly files
@@ -42,6 +43,17 @@ def test_read_archives(spark):
     assert sorted(r["category"] for r in out.collect()) == ["burglary", "drugs"]
 
 
+def test_landed_archives_are_loaded_as_a_stream(spark):
+    folder = tempfile.mkdtemp(prefix="archives-")
+    make_archive(folder)
+    store = Store(fresh_dir(spark, "zip-stream"))
+    for _ in range(2):  # the second run finds nothing new
+        query = start_archive_loader(stream_archives(spark, folder), store, dt.datetime(2024, 3, 1))
+        query.awaitTermination()
+        assert query.exception() is None
+        assert sorted(r["category"] for r in read_crimes_table(spark, store.crimes).collect()) == ["burglary", "drugs"]
+
+
 def test_read_street_files(spark):
     folder = tempfile.mkdtemp(prefix="unpacked-")
     os.makedirs(os.path.join(folder, "2024-01"))
