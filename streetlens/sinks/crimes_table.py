@@ -22,7 +22,7 @@ PARTITION_COLUMNS = ["source_month", "crime_date"]
 
 def prepare_crimes(crimes: DataFrame) -> DataFrame:
     """Stored form of incident rows: NULL crime_date becomes 1970-01-01 and
-    scraped_at is truncated to whole seconds."""
+    scraped_at is truncated to whole seconds. A column payload_id is kept if there is one."""
     cols = []
     for c in CRIMES_COLUMNS:
         if c == "crime_date":
@@ -31,6 +31,8 @@ def prepare_crimes(crimes: DataFrame) -> DataFrame:
             cols.append(F.date_trunc("second", F.col(c).cast("timestamp")).alias(c))
         else:
             cols.append(F.col(c))
+    if "payload_id" in crimes.columns:
+        cols.append(F.col("payload_id").cast("bigint"))
     return crimes.select(*cols)
 
 

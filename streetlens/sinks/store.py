@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from ..schemas import CRIMES_COLUMNS, CRIMES_SCHEMA
+from ..schemas import CRIMES_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -28,10 +28,6 @@ class Store:
     def street_rejects(self) -> str:
         return f"{self.root}/street_rejects"
 
-    @property
-    def api_crimes(self) -> str:
-        return f"{self.root}/api_crimes"
-
     @property
     def api_quarantine(self) -> str:
         return f"{self.root}/api_quarantine"
@@ -84,7 +80,11 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType)
     return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
 
 
-def read_crimes_table(spark: SparkSession, path: str) -> DataFrame:
+def read_crimes_table(spark: SparkSession, path: str, payload_ids: bool = False) -> DataFrame:
     """The stored incident table with its declared types (partition folders
-    source_month and crime_date become columns)."""
-    return read_parquet_or_empty(spark, path, CRIMES_SCHEMA).select(*CRIMES_COLUMNS)
+    source_month and crime_date become columns).
+
+    With ``payload_ids``, a column ``payload_id`` tells which query-feed response a row
+    came from; it is NULL for rows of street files."""
+    schema = T.StructType([*CRIMES_SCHEMA.fields, T.StructField("payload_id", T.LongType())])
+    return read_parquet_or_empty(spark, path, schema if payload_ids else CRIMES_SCHEMA)

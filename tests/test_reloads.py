@@ -11,7 +11,6 @@ from streetlens.plans.api_ingest import ingest_api_payloads, upsert_into_store
 from streetlens.plans.street_ingest import ingest
 from streetlens.schemas import SCRAPE_RUNS_SCHEMA
 from streetlens.session import fresh_dir
-from streetlens.sinks.api_table import read_api_rows
 from streetlens.sinks.csv_export import read_csv_export
 from streetlens.sinks.store import Store, read_crimes_table, read_parquet_or_empty
 from streetlens.streaming.loaders import start_archive_loader
@@ -37,10 +36,26 @@ def test_emptied_and_repaired_payloads_are_replaced(spark):
     store = Store(fresh_dir(spark, "reload"))
     ingest_api_payloads(payloads(spark, (1, f"[{incident('a', '2024-01')}]", "2024-01", 1), (2, "[{", "2024-01", 1)), store)
     ingest_api_payloads(payloads(spark, (1, "[]", "2024-01", 2), (2, f"[{incident('b', '2024-01')}]", "2024-01", 2)), store)
-    assert [r["persistent_id"] for r in read_api_rows(spark, store.api_crimes).collect()] == ["b"]
+    assert [r["persistent_id"] for r in read_crimes_table(spark, store.crimes).collect()] == ["b"]
     assert spark.read.parquet(store.api_quarantine).count() == 0
 
 
+def test_payloads_join_the_incident_table_and_replace_only_their_own_rows(spark):
+    store = Store(fresh_dir(spark, "append"))
+    ingest(archive_lines(spark), store, scraped_at=SCRAPED)
+    from_files = read_crimes_table(spark, store.crimes).count()
+    first = payloads(spark, (1, f"[{incident('a', '2024-01')}, {incident('b', '2024-01')}]", "2024-01", 1))
+    stored = lambda: read_crimes_table(spark, store.crimes, payload_ids=True)
+    for _ in range(2):
+        assert ingest_api_payloads(first, store).count() == 2
+        assert stored().count() == from_files + 2
+    upsert_into_store(stored(), payloads(spark, (2, f"[{incident('b', '2024-01')}]", "2024-01", 3)), store)
+    ingest_api_payloads(payloads(spark, (1, "[]", "2024-01", 4)), store)
+    left = stored().where("payload_id is not null").collect()
+    assert [(r["persistent_id"], r["payload_id"]) for r in left] == [("b", 2)]
+    assert stored().count() == from_files + 1
+
+
 def test_a_repeated_key_keeps_the_payload(spark):
     store = Store(fresh_dir(spark, "repeated-key"))
     body = "[" + incident("a", "2024-01", ', "month": "2024-02"') + "]"
