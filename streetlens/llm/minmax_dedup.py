@@ -7,8 +7,10 @@ To keep the work in proportion to the corpus, whatever the size of a group of co
 
 * documents with equal sets are one class and are compared once;
 * in each band, classes with the same value are tied to the least of them only;
-* ties between signatures that are far apart are dropped, and what stays connected
-  is a cluster, which holds all links that its members can have;
+* ties between signatures that are far apart are dropped. A band whose members stay in
+  several parts is searched in full, since two of them can be close to each other but
+  not to the least. What is connected then is a cluster, which holds all links that
+  its members can have;
 * inside a cluster, links are confirmed on full sets by a search that drops each
   document once it is reached. Large clusters are cut into blocks, and each pair of
   blocks is searched by a task of its own.
@@ -37,6 +39,8 @@ SIMILAR_PERCENT = 80
 BANDS, BAND_VALUES = 32, 5
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 CLUSTER_ESTIMATE = 0.5
+LINK_ESTIMATE = 0.65  # 4.7 standard deviations below the least similarity of a link
+BLOCK_MEMBERS = 20_000
 BLOCK_SHINGLES = 4_000_000
 
 _rng = np.random.default_rng(20240601)
@@ -109,6 +113,39 @@ def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series((left == right).mean(axis=1))
 
 
+def close_pairs(signed: np.ndarray, least: float) -> list[tuple[int, int]]:
+    """Pairs of rows that connect exactly what all rows with a share ``least`` of equal bytes connect.
+
+    The same search as in ``linked_trees``, on signatures.
+    """
+    needed = int(np.ceil(least * signed.shape[1]))
+    rest, places = np.ascontiguousarray(signed.T), np.arange(len(signed))
+    pairs, queue = [], []
+    while len(places):
+        if not queue:
+            queue, rest, places = [places[0]], rest[:, 1:], places[1:]
+        node = queue.pop()
+        close = (rest == signed[node][:, None]).sum(axis=0, dtype=np.uint16) >= needed
+        if close.any():
+            found = places[close].tolist()
+            pairs += [(node, other) for other in found]
+            queue += found
+            rest, places = rest[:, ~close], places[~close]
+    return pairs
+
+
+def _search_band(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+    signed = np.frombuffer(b"".join(map(bytes, rows["bytes"])), np.uint8).reshape(len(rows), -1)
+    ids = rows["doc_id"].to_numpy()
+    pairs = np.array(close_pairs(signed, least), np.int64).reshape(-1, 2)
+    return pd.DataFrame({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+
+
+def _low_bytes(signed: pd.Series) -> pd.Series:
+    """The lowest byte of each value, by which different values rarely agree."""
+    return pd.Series([np.frombuffer(s, np.uint32).astype(np.uint8).tobytes() for s in signed], dtype=object)
+
+
 def linked_trees(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect exactly what all similar pairs connect.
 
@@ -174,14 +211,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
     banded = cut_lineage(firsts.select("doc_id", "signature").mapInArrow(_bands, "doc_id long, band long"))
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("b"), F.max("doc_id").alias("last")).where("b != last")
-    ties = (banded.join(shared.select("band", "b"), "band").where("doc_id != b")
+    banded = banded.join(shared.select("band", "b"), "band")
+    ties = (banded.where("doc_id != b")
             .select(F.col("doc_id").alias("a"), "b").distinct())
     agreement = F.pandas_udf(_agreement, "double")
     near = (ties.join(firsts.select(F.col("doc_id").alias("a"), F.col("signature").alias("sa")), "a")
             .join(firsts.select(F.col("doc_id").alias("b"), F.col("signature").alias("sb")), "b")
             .where(agreement("sa", "sb") >= CLUSTER_ESTIMATE * percent / SIMILAR_PERCENT).select("a", "b"))
 
-    clusters = component_labels(near).withColumnRenamed("id", "doc_id")
+    clusters = component_labels(near)
+    missed = cut_lineage(_ties_across_parts(banded, firsts, clusters, LINK_ESTIMATE * percent / SIMILAR_PERCENT))
+    if not missed.isEmpty():
+        clusters = component_labels(missed.unionByName(clusters.toDF("a", "b")))
+    clusters = clusters.withColumnRenamed("id", "doc_id")
     links = cut_lineage(_links_in_clusters(texts, firsts, clusters, shingle_words, percent))
     found = component_labels(links).select(F.col("id").alias("first_id"), "component")
     return (members.join(found, "first_id", "left")
@@ -189,6 +231,27 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
+def _ties_across_parts(banded: DataFrame, firsts: DataFrame, clusters: DataFrame, least: float) -> DataFrame:
+    """Ties (a, b) between close members of those bands that ``clusters`` leave in several parts.
+
+    Large bands are cut into blocks, and each pair of blocks is searched by a task of its own.
+    """
+    members = banded.select("band", "doc_id").join(clusters.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    part = F.coalesce("component", "doc_id")
+    split = cut_lineage(members.groupBy("band").agg(F.min(part).alias("low"), F.max(part).alias("high"),
+                                                    F.ceil(F.count(F.lit(1)) / BLOCK_MEMBERS).cast("int").alias("blocks"))
+                        .where("low != high").select("band", "blocks"))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    tasks = (banded.select("band", "doc_id").join(split, "band").withColumn("block", block).withColumn("other", other)
+             .select("doc_id", F.struct("band", F.least("block", "other").alias("low"),
+                                        F.greatest("block", "other").alias("high")).alias("task")))
+    low_bytes = F.pandas_udf(_low_bytes, "binary")
+    signed = (firsts.join(tasks.select("doc_id").distinct(), "doc_id", "left_semi")
+              .select("doc_id", low_bytes("signature").alias("bytes")))
+    return tasks.join(signed, "doc_id").groupBy("task").applyInPandas(lambda rows: _search_band(rows, least), "a long, b long")
+
+
 def _links_in_clusters(texts: DataFrame, firsts: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
     """Confirmed links (a, b) that connect each cluster's documents as all their links do."""
     weighed = cut_lineage(clusters.join(firsts.select("doc_id", "n_shingles"), "doc_id"))

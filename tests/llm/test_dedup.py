@@ -34,6 +34,18 @@ def test_near_duplicates_equal_all_pairs(docs, size):
     assert found == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_near_duplicates_among_many_documents_of_few_words(spark):
+    # one word pair in three is in any two documents, so that unrelated ones share many bands
+    draw = np.random.default_rng(3)
+    pairs = [f"a{i} b{i}" for i in range(200)]
+    rows = [[pairs[k] for k in draw.permutation(200)[:100]] for _ in range(3000)]
+    copies = [[*row[:94], *(f"c{i} d{k}" for k in range(3))] for i, row in enumerate(rows[-300:])]
+    docs = spark.createDataFrame([(i, "\n".join(row)) for i, row in enumerate(rows + copies)], "doc_id long, text string")
+    # single words, for which order does not matter
+    found = {r.doc_id: r.component_id for r in minmax_dedup.near_duplicates(docs, shingle_words=1).collect()}
+    assert found == {i: i if i < 3000 else i - 300 for i in range(3300)}
+
+
 def test_linked_trees_connect_close_sets():
     draw = np.random.default_rng(0)
     base = np.arange(100, dtype=np.uint64)
