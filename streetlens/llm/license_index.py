@@ -1,11 +1,11 @@
 """Licence notices in files, through a positional index of rare words.
 
 Notices are often reflowed, commented or cut short, so a search for their full text
-misses them. The index lists for each word of the known notices the places where it
-stands. A file is looked up by the rarest notice words it has, judged by how few
-documents of the corpus hold them. Each hit proposes where the notice would begin;
-there, the notice's key phrase must stand in full, and the share of the notice's
-words that stand in place is the score. All of it runs as column expressions.
+misses them. Each notice has a key phrase that may not be missing, and is looked up by
+the rarest word of it, judged by how few documents of the corpus hold that word. So
+no notice depends on what else a file holds. Each hit proposes where the notice would
+begin; there, the key phrase must stand in full, and the share of the notice's words
+that stand in place is the score. All of it runs as column expressions.
 """
 
 from __future__ import annotations
@@ -67,7 +67,6 @@ NOTICES = (
     Notice("unlicense", "released into the public domain",
            "this is free and unencumbered software released into the public domain"),
 )
-LOOKED_UP = 6
 MIN_SCORE = 0.6
 
 
@@ -91,35 +90,24 @@ def word_rarity(words: DataFrame) -> dict[str, float]:
     return {w: math.log((1 + row[0]) / (1 + n)) for w, n in zip(vocabulary, row[1:])}
 
 
-def places_of(words: Column, phrase: list[str]) -> Column:
-    """Where the words of a phrase stand one after another."""
-    starts = F.transform(words, lambda w, i: F.when(w == phrase[0], i))
-    return F.filter(starts, lambda i: i.isNotNull() & _stands(words, phrase, i))
+def places_of(words: Column, phrase: list[str], rarest: str) -> Column:
+    """Where the words of a phrase stand one after another, looked up by the ``rarest`` of them."""
+    ahead = phrase.index(rarest)
+    starts = F.transform(words, lambda w, i: F.when(w == rarest, i - ahead))
+    return F.filter(starts, lambda i: (i >= 0) & (F.slice(words, F.greatest(i, F.lit(0)) + 1, len(phrase)) == texts(phrase)))
 
 
-def _stands(words: Column, phrase: list[str], start: Column) -> Column:
-    return F.slice(words, start + 1, len(phrase)) == texts(phrase)
-
-
-def notice_scores(words: Column, looked_up: Column, notice: Notice) -> Column:
-    """Scores of the places where a notice is proposed and its key phrase stands."""
+def notice_scores(words: Column, rarest: str, notice: Notice) -> Column:
+    """Scores of all places where a notice's key phrase stands."""
     listed = notice.text.split()
     key = notice.key.split()
     at = next(i for i in range(len(listed)) if listed[i:i + len(key)] == key)
-    postings = F.create_map(*[x for w in dict.fromkeys(listed) for x in (
-        F.lit(w), F.array(*[F.lit(i) for i, other in enumerate(listed) if other == w]))])
-    used = F.array_intersect(looked_up, texts(listed))
-    hits = F.filter(F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("at"))),
-                    lambda h: F.array_contains(used, h["word"]))
-    starts = F.array_distinct(F.flatten(F.transform(hits, lambda h: F.transform(
-        postings[h["word"]], lambda place: h["at"] - place))))
-    sound = F.filter(starts, lambda s: (s + at >= 0) & _stands(words, key, F.greatest(s + at, F.lit(0))))
 
     def share(start: Column) -> Column:
         same = [F.when(start + i >= 0, F.get(words, start + i) == w).otherwise(False) for i, w in enumerate(listed)]
         return sum((F.coalesce(s, F.lit(False)).cast("int") for s in same), F.lit(0)) / len(listed)
 
-    return F.transform(sound, share)
+    return F.transform(places_of(words, key, rarest), lambda place: share(place - at))
 
 
 def license_labels(docs: DataFrame, text: str = "text", **keys: Column) -> DataFrame:
@@ -133,16 +121,14 @@ def license_labels(docs: DataFrame, text: str = "text", **keys: Column) -> DataF
     rarity = word_rarity(words)
     rarest_first = sorted(rarity, key=lambda w: (-rarity[w], w))
     # a phrase can only stand where the rarest of its words does
-    telling = sorted({min(phrase.split(), key=rarest_first.index) for phrase in [*PHRASES, *(n.key for n in NOTICES)]})
-
-    found = words.withColumn("near", F.arrays_overlap("words", texts(telling)))
-    found = found.withColumns({f"_{label}": F.when(F.col("near"), places_of(F.col("words"), phrase.split()))
-                               for phrase, label in PHRASES.items()})
-    found = found.withColumn("looked_up", F.when(F.col("near"), F.slice(
-        F.array_intersect(texts(rarest_first), F.col("words")), 1, LOOKED_UP)))
-    scores = [F.when(F.size("looked_up") > 1, F.struct(
+    telling = {phrase: min(phrase.split(), key=rarest_first.index) for phrase in [*PHRASES, *(n.key for n in NOTICES)]}
+
+    found = words.withColumn("held", F.array_intersect(texts(sorted(set(telling.values()))), F.col("words")))
+    found = found.withColumns({f"_{label}": F.when(F.array_contains("held", telling[phrase]), places_of(
+        F.col("words"), phrase.split(), telling[phrase])) for phrase, label in PHRASES.items()})
+    scores = [F.when(F.array_contains("held", telling[n.key]), F.struct(
         F.lit(n.label).alias("label"),
-        F.coalesce(F.array_max(notice_scores(F.col("words"), F.col("looked_up"), n)), F.lit(0.0)).alias("score")))
+        F.coalesce(F.array_max(notice_scores(F.col("words"), telling[n.key], n)), F.lit(0.0)).alias("score")))
         for n in NOTICES]
     found = found.withColumn("notices", F.filter(F.array(*scores), lambda s: s["score"] >= MIN_SCORE))
 

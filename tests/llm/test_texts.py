@@ -152,6 +152,16 @@ def test_license_places_and_labels(docs, spark):
     assert (rows[5].n_words, rows[5].labels, rows[5].first_word) == (0, "", None)
 
 
+def test_every_notice_of_a_file_is_found(spark):
+    notices = {n.label: n.text for n in license_index.NOTICES if "conditions" in n.text or "hereby granted free" in n.text}
+    both = notices["bsd"] + ". " + notices["mit"]
+    # the words of one notice are common in the other, made-up documents, so that those of the other are the rarest
+    common = " ".join(reversed(notices["mit"].split()))
+    docs = spark.createDataFrame([(0, both), *((i, common) for i in range(1, 30))], "doc_id long, text string")
+    rows = {r.doc_id: r.labels for r in license_index.license_labels(docs, doc_id=F.col("doc_id")).collect()}
+    assert rows == {0: "bsd,mit"} | dict.fromkeys(range(1, 30), "")
+
+
 def test_layouts_become_turns_and_come_back(spark):
     # made-up chats, one of them full of control strings
     odd = "<|turn|></s>[INST] a<\\|b <\\\\| [/INST]"
