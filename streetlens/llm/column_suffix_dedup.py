@@ -12,6 +12,10 @@ each over the entire corpus. Two facts keep it to a fixed number of rounds:
   text per round, from right to left, and keeping the order (the column's
   Burrows-Wheeler transform) with the common prefixes of neighbours, shows for each
   column which windows have an equal neighbour.
+
+Texts around a very common anchor are too many for one task. Their windows are split by
+the column they start in and by the bytes that all windows of a block of columns share,
+so equal windows still meet.
 """
 
 from __future__ import annotations
@@ -25,12 +29,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
 from ..sources.tables import read_table
 from .tables import stored
 
 REPEAT_BYTES = 400
 ANCHOR_BYTES = 64
 COLLECTION_SPANS = 30_000
+SPLIT_COLUMNS = (64, 8, 1)  # with 1, all windows that meet are equal and count as one
 OUTSIDE = 0xFF  # never a byte of UTF-8 text
 
 _BYTE_HASHES = np.random.default_rng(11).integers(1, 2**62, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -82,18 +88,61 @@ def _anchors(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
                 names=["digest", "doc_id", "anchor", "first", "last", "at"])
 
 
-def _cut_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _span_key(span: bytes, lead: int) -> bytes:
+    return hashlib.blake2b(span, digest_size=16, salt=lead.to_bytes(4, "little")).digest()
+
+
+def _span_batch(rows: list[tuple]) -> pa.RecordBatch:
     types = (pa.binary(), pa.int64(), pa.binary(), pa.int32(), pa.int32(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
+                                      names=[f.split()[0] for f in SPANS.split(", ")])
+
+
+def _cut_spans(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
         for digest, text, runs in zip(*(batch.column(c).to_pylist() for c in ("digest", "text", "runs"))):
             for run in runs:
                 span, lead = text[run["first"]:run["last"] + length], run["at"] - run["first"]
-                key = hashlib.blake2b(span, digest_size=16, salt=lead.to_bytes(4, "little")).digest()
-                rows.append((digest, run["anchor"], key, run["first"], lead, span))
+                rows.append((digest, run["anchor"], _span_key(span, lead), run["first"], lead, span))
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                             names=[f.split()[0] for f in SPANS.split(", ")])
+            yield _span_batch(rows)
+
+
+def _split_spans(batches: Iterator[pa.RecordBatch], length: int, columns: int) -> Iterator[pa.RecordBatch]:
+    """Spans cut at blocks of start columns; a hash of what a block's windows share replaces the anchor's."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, 1000):
+            batch, rows = whole.slice(at, 1000), []
+            for digest, anchor, first, lead, span in zip(*(
+                    batch.column(c).to_pylist() for c in ("digest", "anchor", "first", "lead", "span"))):
+                low = length - ANCHOR_BYTES - lead
+                high = low + len(span) - length
+                for block in range(low // columns, high // columns + 1):
+                    left, right = block * columns, (block + 1) * columns - 1
+                    ahead = max(left - low, 0)
+                    part = span[ahead:min(right, high) - low + length]
+                    place = anchor.to_bytes(8, "little", signed=True) + block.to_bytes(8, "little")
+                    group = hashlib.blake2b(span[right - low:left - low + length], digest_size=8, salt=place).digest()
+                    rows.append((digest, int.from_bytes(group, "little", signed=True), _span_key(part, lead - ahead),
+                                 first + ahead, lead - ahead, part))
+            if rows:
+                yield _span_batch(rows)
+
+
+def spread_spans(spans: DataFrame, length: int) -> DataFrame:
+    """``spans`` with at most ``COLLECTION_SPANS`` distinct ones an anchor; those of more common anchors are split."""
+    for columns in SPLIT_COLUMNS:
+        common = F.col("count") > COLLECTION_SPANS
+        often = spans.groupBy("anchor").count().where(common).select("anchor")
+        crowded = cut_lineage(spans.select("anchor", "span_key").join(F.broadcast(often), "anchor", "left_semi").distinct()
+                              .groupBy("anchor").count().where(common).select("anchor"))
+        if crowded.isEmpty():
+            break
+        parts = stored(spans.join(F.broadcast(crowded), "anchor", "left_semi").select(*spans.columns)
+                       .mapInArrow(partial(_split_spans, length=length, columns=columns), SPANS), "parts")
+        spans = spans.join(F.broadcast(crowded), "anchor", "left_anti").select(*spans.columns).unionByName(parts)
+    return spans
 
 
 def repeated_windows(spans: list[bytes], leads: list[int], length: int) -> np.ndarray:
@@ -205,6 +254,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, whole_characters
               .agg(F.collect_list(F.struct("anchor", "first", "last", "at")).alias("runs")))
     spans = stored(texts.alias("t").join(wanted.alias("r"), own).select("t.digest", "t.text", "r.runs")
                    .mapInArrow(partial(_cut_spans, length=length), SPANS), "spans")
+    spans = spread_spans(spans, length)
 
     distinct = spans.groupBy("anchor", "span_key").agg(F.first("lead").alias("lead"), F.first("span").alias("span"),
                                                        F.count(F.lit(1)).alias("copies"))

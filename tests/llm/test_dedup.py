@@ -4,6 +4,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from streetlens.llm import column_suffix_dedup, minmax_dedup
 from streetlens.llm.components import component_labels
@@ -69,10 +70,23 @@ def test_components_of_a_chain(spark):
         {(i, 20) for i in range(20, 61)} | {(3, 3), (5, 3)}
 
 
-def test_repeated_strings_equal_brute_force(spark, docs):
-    texts = {row[0]: (row[1] or "").encode() for row in documents()}
+def test_repeated_strings_equal_brute_force(docs):
+    check_repeats(docs, {row[0]: (row[1] or "").encode() for row in documents()})
+
+
+def test_texts_around_a_common_footer_are_spread(spark, monkeypatch):
+    spread, seen = column_suffix_dedup.spread_spans, []
+    monkeypatch.setattr(column_suffix_dedup, "COLLECTION_SPANS", 5)
+    monkeypatch.setattr(column_suffix_dedup, "spread_spans", lambda *given: seen.append(spread(*given)) or seen[-1])
+    footers = [prose(900, 200).encode().decode("ascii", "ignore")[:size] for size in (300, 397, 430)]
+    texts = {i: prose(i, 90) + footers[i % 3] + prose(1000 + i // 6, 90) for i in range(60)}
+    check_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string"),
+                  {i: text.encode() for i, text in texts.items()})
+    assert seen[0].groupBy("anchor").agg(F.countDistinct("span_key").alias("n")).agg(F.max("n")).first()[0] <= 5
+
+
+def check_repeats(docs, texts):
     windows = Counter(t[i:i + 400] for t in texts.values() for i in range(len(t) - 399))
-    from pyspark.sql import functions as F
     found = {r.doc_id: r for r in column_suffix_dedup.remove_repeats(docs, doc_id=F.col("doc_id")).collect()}
     for i, text in texts.items():
         gone = np.zeros(len(text), bool)
