@@ -272,6 +272,14 @@ def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the first document of each group of near duplicates."""
-    kept = near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    """``docs`` with only the first row of each group of near duplicates.
+
+    Rows are told apart by a stored key of their own, so ``doc_id`` may be null or repeated.
+    The first row is the one with the least ``doc_id``, if any has one.
+    """
+    keyed = stored(docs.select(F.monotonically_increasing_id().alias("key"), F.struct(*docs.columns).alias("row")), "rows")
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), F.col("row.text").alias("text")))
+    order = F.struct(F.col("row.doc_id").isNull(), "row.doc_id", "key")
+    kept = (keyed.select("key", order.alias("order")).join(groups.withColumnRenamed("doc_id", "key"), "key")
+            .groupBy("component_id").agg(F.min("order")["key"].alias("key")))
+    return keyed.join(kept, "key", "left_semi").select("row.*")

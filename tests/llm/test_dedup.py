@@ -107,6 +107,14 @@ def test_characters_cut_in_half_go_as_a_whole(spark):
     assert left == {1: "one end", 2: "two end", 3: None}
 
 
+def test_repeated_rows_and_missing_ids_keep_one_text_each(spark):
+    long, short = prose(20, 200), prose(21, 20)
+    rows = [(7, long), (7, long), (8, short), (8, short), (None, prose(22, 200)), (None, prose(23, 20)), (None, long), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = column_suffix_dedup.without_repeats(minmax_dedup.keep_one_of_each(docs)).collect()
+    assert Counter(map(tuple, left)) == Counter(set(rows) - {(None, long)})
+
+
 def test_stages_keep_columns_and_accept_empty_tables(spark, docs):
     for stage in (minmax_dedup.keep_one_of_each, column_suffix_dedup.without_repeats):
         assert stage(docs).columns == docs.columns
