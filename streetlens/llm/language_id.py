@@ -154,7 +154,12 @@ def languages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """``docs`` without those whose text has no letter or resembles no learned language."""
+    """``docs`` without those whose text has no letter or resembles no learned language.
+
+    If there are no labelled words to learn from, every document with a letter stays.
+    """
     model = train_languages(docs.where(~held_out(F.col("doc_id"))).select("doc_id", "text", "lang"))
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = predict_languages(docs, model, row=F.struct(*docs.columns))
     return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")

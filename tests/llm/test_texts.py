@@ -124,6 +124,12 @@ def test_languages_of_unseen_documents(spark):
     assert language_id.train_languages(docs.limit(0)) is None
 
 
+def test_without_labels_every_text_with_a_letter_stays(spark):
+    docs = spark.createDataFrame([(1, "one", None), (2, "12 é", None), (3, "12", None), (4, None, "en")],
+                                 "doc_id long, text string, lang string")
+    assert {r.doc_id for r in language_id.keep_known_languages(docs).collect()} == {1, 2}
+
+
 def test_neighbours_of_clustered_vectors(spark):
     draw = np.random.default_rng(5)
     vectors = draw.normal(size=(20, 24))[draw.integers(0, 20, 2000)] + 0.3 * draw.normal(size=(2000, 24))
