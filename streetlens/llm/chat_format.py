@@ -1,9 +1,10 @@
 """Conversations of any known layout as one marked string with a loss mask.
 
 Datasets store the same conversation as a list of messages, a prompt with its
-response, an instruction with an input, or one row per turn. The nested field paths
-that a record has are hashed to a fingerprint, and the fingerprint selects a declared
-mapping to turns of role and text. All of it runs as column expressions.
+response, an instruction with an input, or one row per turn. Some hold it in several
+ways at once; then the richest counts. The nested field paths of a record's layout are
+hashed to a fingerprint, and the fingerprint selects a declared mapping to turns of role
+and text. All of it runs as column expressions.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ class Layout:
     optional: tuple[str, ...] = ()
 
 
+# The richest first: a record with the fields of several layouts has the first of them.
 LAYOUTS = (
     Layout(("messages[].content", "messages[].role"),
            "transform(messages, m -> struct(m.role as role, m.content as text))"),
@@ -54,20 +56,16 @@ LAYOUTS = (
 FIELDS = ("messages array<struct<role:string,content:string>>", "conversations array<struct<`from`:string,value:string>>",
           "prompt string", "response string", "completion string", "instruction string", "input string", "output string",
           "role string", "text string")
-KNOWN_PATHS = sorted({p for layout in LAYOUTS for p in layout.paths + layout.optional})
 
 
 def fingerprint(paths: list[str] | tuple[str, ...]) -> str:
-    """Hash of those of ``paths`` that any layout knows; other fields don't matter."""
-    return hashlib.sha256(",".join(sorted(set(paths) & set(KNOWN_PATHS))).encode()).hexdigest()
+    """Hash of those of ``paths`` that make up the richest layout; other fields don't matter."""
+    known = next((layout.paths for layout in LAYOUTS if set(layout.paths) <= set(paths)), ())
+    return hashlib.sha256(",".join(sorted(known)).encode()).hexdigest()
 
 
 def layout_fingerprints() -> dict[str, Layout]:
-    found = {}
-    for layout in LAYOUTS:
-        found[fingerprint(layout.paths)] = layout
-        found[fingerprint(layout.paths + layout.optional)] = layout
-    return found
+    return {fingerprint(layout.paths): layout for layout in LAYOUTS}
 
 
 def schema_paths(schema: T.StructType, prefix: str = "") -> list[str]:
@@ -81,17 +79,22 @@ def schema_paths(schema: T.StructType, prefix: str = "") -> list[str]:
     return paths
 
 
-def record_fingerprint(record: Column) -> Column:
-    """The fingerprint of one JSON record, from its own fields."""
+def record_paths(record: Column) -> Column:
+    """Nested field paths of one JSON record, from its own fields."""
     fields = F.from_json(record, "map<string,string>")
 
     def below(key: Column, value: Column) -> Column:
         inner = F.map_keys(F.get(F.from_json(value, "array<map<string,string>>"), 0))
         return F.coalesce(F.transform(inner, lambda k: F.concat(key, F.lit("[]."), k)), F.array(key))
 
-    paths = F.flatten(F.transform(F.map_entries(fields), lambda e: below(e["key"], e["value"])))
-    known = F.array_intersect(paths, F.array(*map(F.lit, KNOWN_PATHS)))
-    return F.sha2(F.array_join(F.array_sort(known), ","), 256)
+    return F.flatten(F.transform(F.map_entries(fields), lambda e: below(e["key"], e["value"])))
+
+
+def record_fingerprint(paths: Column) -> Column:
+    """``fingerprint`` of a column of paths; null if they make up no layout."""
+    layouts = [F.array(*map(F.lit, sorted(layout.paths))) for layout in LAYOUTS]
+    known = F.coalesce(*[F.when(F.size(F.array_except(layout, paths)) == 0, layout) for layout in layouts])
+    return F.sha2(F.array_join(known, ","), 256)
 
 
 def table_turns(table: DataFrame, conversation: str = "conv_id", turn: str | None = None) -> DataFrame:
@@ -111,8 +114,9 @@ def table_turns(table: DataFrame, conversation: str = "conv_id", turn: str | Non
 
 
 def record_turns(records: DataFrame, conversation: str = "conv_id", record: str = "record") -> DataFrame:
-    """Turns of JSON records that may each have another layout. Records of no known layout have none."""
-    parsed = records.select(F.col(conversation).alias("conv_id"), record_fingerprint(F.col(record)).alias("_print"),
+    """Turns of JSON records that may each have another layout. ``unread_records`` gives those of no known layout."""
+    parsed = records.withColumn("_paths", record_paths(F.col(record)))
+    parsed = parsed.select(F.col(conversation).alias("conv_id"), record_fingerprint(F.col("_paths")).alias("_print"),
                             F.from_json(record, ", ".join(dict.fromkeys(FIELDS))).alias("_fields"))
     turns = F.lit(None).cast(TURNS)
     for key, layout in layout_fingerprints().items():
@@ -121,6 +125,15 @@ def record_turns(records: DataFrame, conversation: str = "conv_id", record: str
                      .select("conv_id", F.lit(0).cast("long").alias("_row"), turns.alias("turns")))
 
 
+def unread_records(records: DataFrame, conversation: str = "conv_id", record: str = "record") -> DataFrame:
+    """Records (conv_id, record, reason) that ``record_turns`` has no mapping for."""
+    found = records.select(F.col(conversation).alias("conv_id"), F.col(record).alias("record"),
+                           record_paths(F.col(record)).alias("_paths"))
+    fields = F.concat(F.lit("no mapping for the fields "), F.array_join(F.array_sort("_paths"), ", "))
+    reason = F.when(F.coalesce(F.size("_paths"), F.lit(0)) > 0, fields).otherwise("no JSON object with fields")
+    return found.where(record_fingerprint(F.col("_paths")).isNull()).select("conv_id", "record", reason.alias("reason"))
+
+
 def _exploded(rows: DataFrame) -> DataFrame:
     turns = rows.select("conv_id", "_row", F.posexplode("turns").alias("_place", "_turn"))
     role = F.coalesce(F.lower("_turn.role"), F.lit(""))

@@ -185,3 +185,18 @@ def test_layouts_become_turns_and_come_back(spark):
                      3: [("user", "do\n\nthis"), ("assistant", "done")], 9: [("user", odd), ("assistant", odd), ("", "")]}
     with pytest.raises(ValueError):
         chat_format.table_turns(table.drop("role"))
+
+
+def test_records_with_fields_of_several_layouts(spark):
+    # made-up chats
+    records = spark.createDataFrame([
+        (1, '{"prompt":"hi","messages":[{"role":"user","content":"hi"},{"role":"assistant","content":"ho"}]}'),
+        (2, '{"instruction":"do","output":"done","text":"do done"}'), (3, '{"foo":1}'), (4, None), (5, "[")],
+        "conv_id long, record string")
+    turns = {(r.conv_id, r.role, r.text) for r in chat_format.record_turns(records).collect()}
+    assert turns == {(1, "user", "hi"), (1, "assistant", "ho"), (2, "user", "do"), (2, "assistant", "done")}
+    assert {r.conv_id: r.reason for r in chat_format.unread_records(records).collect()} == {
+        3: "no mapping for the fields foo", 4: "no JSON object with fields", 5: "no JSON object with fields"}
+    table = spark.createDataFrame([(1, "hi", [("human", "hi")])],
+                                  "conv_id long, prompt string, conversations array<struct<`from`:string,value:string>>")
+    assert [(r.role, r.text) for r in chat_format.table_turns(table).collect()] == [("user", "hi")]
