@@ -21,7 +21,7 @@ so equal windows still meet.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -34,6 +34,7 @@ from ..sources.tables import read_table
 from .tables import stored
 
 REPEAT_BYTES = 400
+PASSAGE_BYTES = 256  # what 50 words take at least
 ANCHOR_BYTES = 64
 COLLECTION_SPANS = 30_000
 SPLIT_COLUMNS = (64, 8, 1)  # with 1, all windows that meet are equal and count as one
@@ -207,28 +208,31 @@ def _found(rows: list[tuple], length: int) -> pa.RecordBatch:
         names=["anchor", "span_key", "start", "stop"])
 
 
-def _remove(batches: Iterator[pa.RecordBatch], whole_characters: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        kept, removed, spans = [], [], []
-        for text, copies, cuts in zip(*(batch.column(c).to_pylist() for c in ("text", "copies", "cuts"))):
-            if (copies or 0) > 1:
-                cuts = [{"start": 0, "stop": len(text)}]
-            parts, at, gone, runs = [], 0, 0, 0
-            for start, stop in sorted((c["start"], c["stop"]) for c in cuts or ()):
-                runs += start > at or at == 0
-                parts.append(text[at:start])
-                gone += max(stop - max(start, at), 0)
-                at = max(at, stop)
-            parts.append(text[at:])
-            if whole_characters and runs:
-                parts = [part.decode("utf-8", "ignore").encode() for part in parts]
-            kept.append(b"".join(parts))
-            removed.append(gone)
-            spans.append(runs)
-        names = [n for n in batch.schema.names if n not in ("text", "copies", "cuts")]
-        yield pa.RecordBatch.from_arrays(
-            [*(batch.column(n) for n in names), pa.array(kept, pa.binary()), pa.array(removed, pa.int64()),
-             pa.array(spans, pa.int64())], names=[*names, "kept_bytes", "n_removed", "n_spans"])
+def _without(text: bytes, cuts: list[dict], whole_characters: bool) -> tuple[bytes, int, int]:
+    """What is left of a text, how many bytes are gone, and in how many runs."""
+    parts, at, gone, runs = [], 0, 0, 0
+    for start, stop in sorted((c["start"], c["stop"]) for c in cuts):
+        runs += start > at or at == 0
+        parts.append(text[at:start])
+        gone += max(stop - max(start, at), 0)
+        at = max(at, stop)
+    parts.append(text[at:])
+    if whole_characters and runs:
+        parts = [part.decode("utf-8", "ignore").encode() for part in parts]
+    return b"".join(parts), gone, runs
+
+
+def _remover(whole_characters: bool) -> Callable[..., Iterator[pa.Array]]:
+    def remove(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for whole in columns:
+            for at in range(0, max(len(whole[0]), 1), 1000):
+                rows = [_without(text, [{"start": 0, "stop": len(text)}] if (copies or 0) > 1 else cuts or [], whole_characters)
+                        for text, copies, cuts in zip(*(c.slice(at, 1000).to_pylist() for c in whole))]
+                kept, removed, spans = zip(*rows) if rows else ((), (), ())
+                yield pa.StructArray.from_arrays(
+                    [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())],
+                    names=["kept_bytes", "n_removed", "n_spans"])
+    return remove
 
 
 def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, whole_characters: bool = False,
@@ -266,25 +270,29 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, whole_characters
     changes = stored(classes.select("digest", "copies").join(cuts, "digest", "left")
                      .where("copies > 1 or cuts is not null"), "cuts")
     held = docs.select(*[c.alias(name) for name, c in keys.items()], text.alias("text"),
-                       F.unhex(F.md5(text)).alias("digest")).join(changes, "digest", "left").drop("digest")
-    ddl = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in held.schema.fields if f.name in keys)
-    return held.mapInArrow(partial(_remove, whole_characters=whole_characters), ddl + "kept_bytes binary, n_removed long, n_spans long")
+                       F.unhex(F.md5(text)).alias("digest")).join(changes, "digest", "left")
+    left = F.arrow_udf(_remover(whole_characters), "kept_bytes binary, n_removed long, n_spans long").asNondeterministic()
+    return held.select(*keys, left("text", "copies", "cuts").alias("left")).select(*keys, "left.*")
 
 
 def remove_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document when strings of 400 bytes that occur twice are gone."""
+    """What is left of each document when strings of 400 bytes that occur twice are gone.
+
+    ``text`` shows it, with a replacement mark for half a character; the digest is that of the exact bytes.
+    """
     left = remove_repeats(read_table(spark, data_dir, "documents"), doc_id=F.col("doc_id"))
     return left.select("doc_id", (F.octet_length("kept_bytes") + F.col("n_removed")).alias("n_bytes"), "n_removed",
-                       "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+                       "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("text"))
 
 
-def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated strings cut out of their texts.
+def without_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
+    """``docs`` with repeated strings of ``length`` bytes cut out of their texts.
 
     A character that is cut in half goes as a whole. Null text stays null, and all other
     columns stay as they are, but for ``n_chars``, which follows the text.
     """
-    left = remove_repeats(docs, whole_characters=True, row=F.struct(*docs.columns))
+    left = remove_repeats(docs, length, whole_characters=True, row=F.struct(*docs.columns))
     text = F.when(F.col("row.text").isNotNull(), F.col("kept_bytes").cast("string"))
     changed = {"text": text, "n_chars": F.length(text).cast("long")}
     return left.select(*[changed[c].alias(c) if c in changed else F.col("row")[c].alias(c) for c in docs.columns])

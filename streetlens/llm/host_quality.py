@@ -24,6 +24,7 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
 MAX_HOST_FAILURE_RATE = 0.5
+TEXTS_AT_ONCE = 1000
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -63,24 +64,24 @@ def measure_text(text: bytes, hashes: WordHashes) -> tuple[int, int, int, int, i
             repeated_words(hashes.of(words)))
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _measure(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
     hashes = WordHashes()
-    for batch in batches:
-        rows = [measure_text(text or b"", hashes) for text in batch.column("_text").to_pylist()]
-        columns = list(zip(*rows)) or [()] * len(COUNTS)
-        kept = [n for n in batch.schema.names if n != "_text"]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(n) for n in kept] + [pa.array(c, pa.int64()) for c in columns], names=kept + list(COUNTS))
+    for whole in texts:
+        for at in range(0, max(len(whole), 1), TEXTS_AT_ONCE):
+            rows = [measure_text(text or b"", hashes) for text in whole.slice(at, TEXTS_AT_ONCE).to_pylist()]
+            columns = list(zip(*rows)) or [()] * len(COUNTS)
+            yield pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in columns], names=list(COUNTS))
 
 
 def measure_documents(docs: DataFrame, text: str = "text", **keys: Column) -> DataFrame:
     """One row per document: the columns ``keys`` and the counts of its text.
 
-    A document without text has no words, so all its counts are zero.
+    A document without text has no words, so all its counts are zero. Only the text
+    itself is sent to Python.
     """
-    chosen = docs.select(*[c.alias(name) for name, c in keys.items()], F.col(text).cast("binary").alias("_text"))
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in chosen.schema.fields if f.name != "_text")
-    measured = chosen.mapInArrow(_measure, ddl + "".join(f", {c} long" for c in COUNTS))
+    counts = F.arrow_udf(_measure, ", ".join(f"{c} long" for c in COUNTS)).asNondeterministic()
+    measured = (docs.select(*[c.alias(name) for name, c in keys.items()], counts(F.col(text).cast("binary")).alias("_counts"))
+                .select(*keys, "_counts.*"))
     return measured.withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
                                | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")))
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +36,7 @@ class LanguageModel:
 def train_languages(labelled: DataFrame) -> LanguageModel | None:
     """Fit the network to ``labelled(doc_id, text, lang)``, or return None without any word.
 
-    At most ``SAMPLE_DOCUMENTS`` documents and ``SAMPLE_WORDS`` distinct words of each
+    At most ``SAMPLE_DOCUMENTS`` documents (their ids are broadcast, never their texts) and ``SAMPLE_WORDS`` distinct words of each
     language are used. Both are picked by hash, so the same rows give the same model.
     """
     def first_by_hash(df: DataFrame, column: str, count: int) -> DataFrame:
@@ -46,7 +45,7 @@ def train_languages(labelled: DataFrame) -> LanguageModel | None:
 
     labelled = labelled.where("text is not null and lang is not null")
     chosen = first_by_hash(labelled.select("doc_id", "lang"), "doc_id", SAMPLE_DOCUMENTS)
-    words = (labelled.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
+    words = (labelled.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
              .select("lang", F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
              .where(F.col("word").rlike(r"\p{L}")).groupBy("lang", "word").count())
     rows = first_by_hash(words, "word", SAMPLE_WORDS).orderBy("lang", "word").collect()
@@ -108,37 +107,40 @@ class WordLanguages:
         return out
 
 
-def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel | None) -> Iterator[pa.RecordBatch]:
-    words = WordLanguages(model) if model else None
-    for whole in batches:
-        for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-            batch = whole.slice(at, TEXTS_AT_ONCE)
-            languages, scores, agreeing, read = [], [], [], []
-            texts = [text or b"" for text in batch.column("_text").to_pylist()]
-            for sums in words.of(texts) if words else np.zeros((len(texts), 1)):
-                known, classes, n = sums[-1] > 0, (len(sums) - 1) // 2, int(sums[-1])
-                best = int(sums[:classes].argmax()) if known else 0
-                languages.append(model.languages[best] if known else UNDETERMINED)
-                scores.append(min(float(sums[best] / n), 1.0) if known else 0.0)
-                agreeing.append(int(sums[classes + best]) if known else 0)
-                read.append(n)
-            names = [n for n in batch.schema.names if n != "_text"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in names), pa.array(languages, pa.string()), pa.array(scores, pa.float64()),
-                 pa.array(read, pa.int64()), pa.array(agreeing, pa.int64())],
-                names=[*names, "lang_pred", "score", "n_bytes_read", "n_bytes_agreeing"])
+def _judge(sums: np.ndarray, languages: list[str]) -> tuple[str, float, int, int]:
+    """Language, score, bytes read and bytes that agree, from one text's row of sums."""
+    read, classes = int(sums[-1]), len(languages)
+    if not read:
+        return UNDETERMINED, 0.0, 0, 0
+    best = int(sums[:classes].argmax())
+    return languages[best], min(float(sums[best] / read), 1.0), read, int(sums[classes + best])
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel | None, text: str = "text", **keys: Column) -> DataFrame:
     """One row per document: the columns ``keys``, its language and how sure that is.
 
     ``score`` is the language's mean probability over the bytes read. Text that is null or has no
-    letter is undetermined, with score 0; so is every text if there is no model.
+    letter is undetermined, with score 0; so is every text if there is no model. Only the text
+    itself is sent to Python.
     """
-    chosen = docs.select(*[c.alias(k) for k, c in keys.items()], F.col(text).cast("binary").alias("_text"))
-    ddl = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in chosen.schema.fields if f.name != "_text")
-    return chosen.mapInArrow(partial(_predict, model=model),
-                             ddl + "lang_pred string, score double, n_bytes_read long, n_bytes_agreeing long")
+    fields = {"lang_pred": pa.string(), "score": pa.float64(), "n_bytes_read": pa.int64(), "n_bytes_agreeing": pa.int64()}
+
+    def predict(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        words = WordLanguages(model) if model else None
+        for whole in texts:
+            for at in range(0, max(len(whole), 1), TEXTS_AT_ONCE):
+                some = [text or b"" for text in whole.slice(at, TEXTS_AT_ONCE).to_pylist()]
+                sums = words.of(some) if words else np.zeros((len(some), 1))
+                rows = [_judge(row, model.languages if model else []) for row in sums]
+                columns = list(zip(*rows)) or [()] * len(fields)
+                yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, fields.values())],
+                                                 names=list(fields))
+
+    # not deterministic: a filter on the result would otherwise run the network a second time
+    found = F.arrow_udf(predict, "lang_pred string, score double, n_bytes_read long, n_bytes_agreeing long")
+    found = found.asNondeterministic()
+    return (docs.select(*[c.alias(k) for k, c in keys.items()], found(F.col(text).cast("binary")).alias("_found"))
+            .select(*keys, "_found.*"))
 
 
 def held_out(doc_id: Column) -> Column:
