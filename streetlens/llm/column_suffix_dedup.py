@@ -34,7 +34,7 @@ from ..sources.tables import read_table
 from .tables import stored
 
 REPEAT_BYTES = 400
-PASSAGE_BYTES = 256  # what 50 words take at least
+PASSAGE_BYTES = 300  # what 50 words usually take
 ANCHOR_BYTES = 64
 COLLECTION_SPANS = 30_000
 SPLIT_COLUMNS = (64, 8, 1)  # with 1, all windows that meet are equal and count as one

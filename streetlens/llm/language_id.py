@@ -80,8 +80,8 @@ class WordLanguages:
         sums, classes = np.zeros((len(words), self.width), np.float32), len(self.model.languages)
         lettered = [i for i, w in enumerate(words) if w.isalpha() or any(map(str.isalpha, w.decode()))]
         lettered.sort(key=lambda i: len(words[i]))
-        for at in range(0, len(lettered), 4096):
-            some = lettered[at:at + 4096]
+        for at in range(0, len(lettered), 1024):
+            some = lettered[at:at + 1024]
             data, lengths, owner = spans_of([words[i] for i in some])
             chances = self.model.network.label_bytes(data, lengths)
             inside = (np.arange(len(chances))[:, None] < lengths)[:, :, None]

@@ -14,6 +14,7 @@ runs are first narrowed down and only then counted:
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -32,8 +33,9 @@ MIN_COUNT = 30
 MAX_WORDS = 4
 INSIDE_PERCENT = 80
 FIRST_PHRASES = 2_000
-TRIE_PHRASES = 1_000_000
+TRIE_PHRASES = 250_000
 BLOCK_WORDS = 1_000_000
+COUNTED_WORDS = 300_000
 BITMAP_BITS = 27
 NO_LANGUAGE = "und"
 
@@ -74,14 +76,22 @@ def _bit(hashes: np.ndarray) -> np.ndarray:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
+    hashes, counts = WordHashes(), defaultdict(Counter)
+
+    def rows() -> Iterator[pa.RecordBatch]:
+        for lang, seen in counts.items():
+            del seen[BREAK]
+            bits = _bit(hashes.of(list(seen)) ^ _language_hash(hashes, lang))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang] * len(seen), pa.string()), pa.array(list(seen), pa.binary()).cast(pa.string()),
+                 pa.array(list(seen.values()), pa.int64()), pa.array(bits)], names=["lang", "phrase", "n", "bit"])
+        counts.clear()
+
     for lang, words in _blocks(batches):
-        counts = Counter(words)
-        del counts[BREAK]
-        bits = _bit(hashes.of(list(counts)) ^ _language_hash(hashes, lang))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang] * len(counts), pa.string()), pa.array(list(counts), pa.binary()).cast(pa.string()),
-             pa.array(list(counts.values()), pa.int64()), pa.array(bits)], names=["lang", "phrase", "n", "bit"])
+        counts[lang].update(words)
+        if sum(map(len, counts.values())) > COUNTED_WORDS:
+            yield from rows()
+    yield from rows()
 
 
 class Hashed:
@@ -112,10 +122,13 @@ def _pair_counter(frequent: np.ndarray) -> Callable:
     return count
 
 
-def _run_finder(frequent: np.ndarray, pairs: np.ndarray, max_words: int) -> Callable:
-    """Distinct runs all of whose neighbouring pairs are frequent, with their counts in a block."""
+def _run_finder(frequent: np.ndarray, pairs: np.ndarray, min_count: int, max_words: int) -> Callable:
+    """Distinct runs all of whose neighbouring pairs are frequent, with their counts in a block.
+
+    Pairs have been counted before, so a task names each of them once, as frequent enough.
+    """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, named = WordHashes(), np.empty(0, np.uint64)
         for lang, words in _blocks(batches):
             block = Hashed(hashes, lang, words, frequent)
             pair = block.marked[:-1] & block.marked[1:]
@@ -125,7 +138,11 @@ def _run_finder(frequent: np.ndarray, pairs: np.ndarray, max_words: int) -> Call
                 if size > 2:
                     passing = passing[:-1] & pair[size - 2:]
                 places = np.flatnonzero(passing)
-                _, first, counts = np.unique(block.runs(size)[places], return_index=True, return_counts=True)
+                found, first, counts = np.unique(block.runs(size)[places], return_index=True, return_counts=True)
+                if size == 2:
+                    fresh = ~np.isin(found, named, assume_unique=True)
+                    named = np.concatenate([named, found[fresh]])
+                    first, counts = first[fresh], np.full(fresh.sum(), min_count)
                 phrases = [b" ".join(words[i:i + size]) for i in places[first].tolist()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
@@ -241,14 +258,24 @@ def count_states(trie: Trie, lang: str, words: list[bytes], max_words: int = MAX
     return found
 
 
-def _phrase_counter(trie: Trie, max_words: int) -> Callable:
+def _trie_rows(max_words: int) -> Callable[[pa.Table], pa.Table]:
+    """The phrases of one trie with the state each ends in, and the trie itself on the first row."""
+    def build(rows: pa.Table) -> pa.Table:
+        trie = build_trie(list(zip(rows["lang"].to_pylist(), rows["phrase"].to_pylist())), max_words)
+        whole = pa.array([pickle.dumps(trie), *[None] * (len(rows) - 1)], pa.binary())
+        return pa.table({"number": rows["number"], "lang": rows["lang"], "phrase": rows["phrase"],
+                         "state": trie.ends, "trie": whole})
+    return build
+
+
+def _state_counter(trie_bytes: bytes, max_words: int) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trie = pickle.loads(trie_bytes)
         found = np.zeros(len(trie.base), np.int64)
         for lang, words in _blocks(batches):
             found += count_states(trie, lang, words, max_words)
-        counts = found[trie.ends]
-        places = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(places), pa.array(counts[places])], names=["place", "n"])
+        states = trie.ends[found[trie.ends] > 0]
+        yield pa.RecordBatch.from_arrays([pa.array(states), pa.array(found[states])], names=["state", "n"])
     return count
 
 
@@ -275,22 +302,18 @@ def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     frequent = _bitmap(words.where(F.col("n") >= min_count), F.col("bit"))
     pairs = texts.mapInArrow(_pair_counter(frequent), "pair long, n int").groupBy("pair").agg(F.sum("n").alias("n"))
     pair_bits = _bitmap(pairs.where(F.col("n") >= min_count), F.shiftright("pair", 40 - BITMAP_BITS))
-    runs = (texts.mapInArrow(_run_finder(frequent, pair_bits, max_words), "lang string, phrase string, n long")
+    runs = (texts.mapInArrow(_run_finder(frequent, pair_bits, min_count, max_words), "lang string, phrase string, n long")
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("lang", "phrase"))
     candidates = stored(runs, "candidates")
-    shards = candidates.count() // TRIE_PHRASES + 1
-    shard = F.pmod(F.xxhash64("lang", "phrase"), F.lit(shards))
+    number = F.pmod(F.xxhash64("lang", "phrase"), F.lit(candidates.count() // TRIE_PHRASES + 1)).cast("int")
+    tries = stored(candidates.withColumn("number", number).groupBy("number").applyInArrow(
+        _trie_rows(max_words), "number int, lang string, phrase string, state long, trie binary"), "tries")
     counted = []
-    for number in range(shards):
-        # about TRIE_PHRASES rows, whatever the corpus holds
-        phrases = candidates.where(shard == number).toPandas().sort_values(["lang", "phrase"], ignore_index=True)
-        if phrases.empty:
-            continue
-        trie = build_trie(list(zip(phrases["lang"], phrases["phrase"])), max_words)
-        sums = (texts.mapInArrow(_phrase_counter(trie, max_words), "place long, n long")
-                .groupBy("place").agg(F.sum("n").alias("n")))
-        names = texts.sparkSession.createDataFrame(phrases.assign(place=phrases.index), "lang string, phrase string, place long")
-        counted.append(stored(names.join(sums, "place").select("lang", "phrase", "n"), "phrases"))
+    for row in tries.where("trie is not null").select("number").collect():
+        own = tries.where(F.col("number") == row["number"])
+        trie = own.where("trie is not null").select("trie").first()["trie"]  # of about TRIE_PHRASES phrases
+        sums = texts.mapInArrow(_state_counter(bytes(trie), max_words), "state long, n long").groupBy("state").agg(F.sum("n").alias("n"))
+        counted.append(stored(own.select("lang", "phrase", "state").join(sums, "state").select("lang", "phrase", "n"), "phrases"))
     found = reduce(DataFrame.unionByName, counted) if counted else candidates.withColumn("n", F.lit(0).cast("long"))
     return words.select("lang", "phrase", "n"), found.where(F.col("n") >= min_count)
 
