@@ -13,23 +13,36 @@ from streetlens.llm.tables import stored
 from streetlens.sources.tables import read_table
 
 
+ROWS_TO_PYTHON = 1_000
+
+
+def send_fewer_rows(spark: SparkSession) -> None:
+    """Texts can be long, so fewer rows than usual go to Python at once; this bounds an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_TO_PYTHON)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    send_fewer_rows(spark)
     return keep_good_documents(docs)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    send_fewer_rows(spark)
     return keep_known_languages(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    send_fewer_rows(spark)
     return keep_one_of_each(docs)
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    send_fewer_rows(spark)
     return without_repeats(docs)
 
 
 def packing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    send_fewer_rows(spark)
     return pack_documents(docs)
 
 
@@ -45,7 +58,9 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of text that the stages keep, with its place in a packed sequence.
 
-    Each stage reads all that its predecessor has written in the shared working folder.
+    Each stage reads all that its predecessor has written in the shared working folder. Null or
+    empty texts fail the quality rules; an empty table gives no pieces. The session keeps the
+    smaller number of rows that are sent to Python at once.
     """
     docs = read_table(spark, data_dir, "documents")
     for name, stage in STAGES:
