@@ -2,7 +2,7 @@
 
 import pytest
 
-from streetlens.plans import api_ingest, area_reports, district_reports, quality_reports, storage_jobs, street_ingest
+from streetlens.plans import api_ingest, area_reports, district_reports, quality_reports, region_reports, storage_jobs, street_ingest
 from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
 
@@ -32,6 +32,8 @@ CASES = [
     (api_ingest, "dedupe_by_street_node"),
     (api_ingest, "available_months"), (api_ingest, "latest_available_month"),
     (area_reports, "invalid_areas"), (street_ingest, "reconcile_loads"), (street_ingest, "reload_revised_months"),
+    (region_reports, "unify_feeds"), (region_reports, "postcode_safety_ranking"),
+    (region_reports, "outcome_revisions"), (region_reports, "district_month_gaps"),
     (storage_jobs, "write_crimes_table"), (storage_jobs, "write_crimes_jdbc"), (storage_jobs, "read_stored_crimes"),
     (storage_jobs, "export_crimes_csv"), (storage_jobs, "route_outputs"), (storage_jobs, "register_catalog"),
 ]
