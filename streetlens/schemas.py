@@ -42,6 +42,11 @@ SCRAPE_RUNS_SCHEMA = _struct([
 REJECTS_SCHEMA = _struct([("source_month", _S), ("line_no", _I), ("reason", _S), ("line", _S),
                           ("archive", _S), ("member", _S)])
 
+# Which street file each month was last loaded from, with a digest of its lines.
+LOADED_FILES_SCHEMA = _struct([("source_month", _S), ("archive", _S), ("member", _S), ("lines", _L), ("digest", _S),
+                               ("batch", _L)])
+UNREADABLE_FILES_SCHEMA = _struct([("archive", _S), ("published_at", _TS), ("member", _S), ("error", _S)])
+
 STREET_LINES_DDL = "archive STRING, published_at TIMESTAMP, member STRING, line_no INT, line STRING"
 
 API_PAYLOADS_DDL = (

@@ -36,6 +36,14 @@ class Store:
     def landed_lines(self) -> str:
         return f"{self.root}/landed_lines"
 
+    @property
+    def loaded_files(self) -> str:
+        return f"{self.root}/loaded_files"
+
+    @property
+    def unreadable_files(self) -> str:
+        return f"{self.root}/unreadable_files"
+
     @property
     def exports(self) -> str:
         return f"{self.root}/exports"
