@@ -16,11 +16,12 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import is_strict_month
 from ..functions.text import trim_controls
 from ..operators.broadcast import broadcast_if_small
 from ..operators.street_rows import (normalise_street_rows, split_street_rows, street_rows_pipeline,
                                      validate_street_rows)
-from ..schemas import CRIMES_COLUMNS, REJECTS_SCHEMA, SCRAPE_RUNS_SCHEMA, STREET_FILE_SUFFIX
+from ..schemas import AUDIT_DISTRICT, BULK_ENDPOINT_PREFIX, CRIMES_COLUMNS, REJECTS_SCHEMA, SCRAPE_RUNS_SCHEMA, STREET_FILE_SUFFIX
 from ..session import cut_lineage, fresh_dir
 from ..sinks.audit import append_audit, audit_row, now_utc
 from ..sinks.crimes_table import write_crimes_table
@@ -28,6 +29,7 @@ from ..sinks.csv_export import export_csv
 from ..sinks.router import MODES
 from ..sinks.store import (Store, escape_partition_value, list_dirs, read_crimes_table, read_parquet_or_empty,
                            unescape_partition_value)
+from ..sources.api_payloads import available_months
 from ..sources.street_files import (extract_street_lines, latest_issue_files, latest_month_lines,
                                     month_file_lines, ranked_issues, street_files)
 from ..sources.tables import read_table
@@ -282,6 +284,36 @@ def reload_revised_months(lines: DataFrame, store: Store, scraped_at=None,
     return report
 
 
+def plan_month_loads(availability: DataFrame, lines: DataFrame, crimes: DataFrame,
+                     suffix: str = STREET_FILE_SUFFIX) -> DataFrame:
+    """What to do with each month that the feed lists as available.
+
+    A month without stored rows of street files is loaded once its latest issue has accepted
+    lines and waits until then; a stored month is loaded again if a later issue has landed.
+    """
+    listed = available_months(availability).where(is_strict_month("month")).select(F.col("month").alias("source_month")).distinct()
+    issues = (latest_issue_files(lines, suffix).select("source_month", "published_at")
+              .join(validation_counts(validated_month_lines(lines, suffix)), "source_month", "left"))
+    stored = (crimes.where(F.col("source_endpoint").startswith(BULK_ENDPOINT_PREFIX)).groupBy("source_month")
+              .agg(F.count(F.lit(1)).alias("stored"), F.max("scraped_at").alias("loaded_at")))
+    found = F.col("accepted") > 0
+    action = (F.when(F.col("stored") == 0, F.when(found, "load").otherwise("wait"))
+              .when(found & (F.col("published_at") > F.col("loaded_at")), "reload").otherwise("current"))
+    return (listed.join(issues, "source_month", "left").join(stored, "source_month", "left")
+            .select("source_month", F.coalesce("accepted", F.lit(0)).alias("accepted"), "published_at",
+                    F.coalesce("stored", F.lit(0)).alias("stored"), "loaded_at").withColumn("action", action))
+
+
+def backfill_to_outputs(lines: DataFrame, store: Store, months: int = DEFAULT_BACKFILL_MONTHS, scraped_at=None,
+                        output: str = "both", suffix: str = STREET_FILE_SUFFIX) -> DataFrame:
+    """Backfill into the table, CSV files or both; one row per month and destination that got rows."""
+    loaded = load_months(lines, select_last_months(lines, months, suffix), store, scraped_at, suffix, output=output)
+    destinations = ["table", "csv"] if output == "both" else [output]
+    rows = [(row[1], to, row[7], f"crimes_{AUDIT_DISTRICT}_{row[1]}.csv" if to == "csv" else None)
+            for row in loaded if row[7] for to in destinations]
+    return lines.sparkSession.createDataFrame(rows, "source_month string, destination string, rows bigint, file_name string")
+
+
 # ---- jobs over a data folder -------------------------------------------------
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,6 +372,15 @@ def ingest_audit_log_job(spark: SparkSession, data_dir: str, months: int = DEFAU
     return read_parquet_or_empty(spark, store.scrape_runs, SCRAPE_RUNS_SCHEMA)
 
 
+def plan_month_loads_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return plan_month_loads(*(read_table(spark, data_dir, t) for t in ("availability", "street_lines", "crimes")))
+
+
+def backfill_to_outputs_job(spark: SparkSession, data_dir: str, months: int = DEFAULT_BACKFILL_MONTHS, scraped_at=None,
+                            output: str = "both", store: Store | None = None) -> DataFrame:
+    return backfill_to_outputs(_lines(spark, data_dir), store or _new_store(spark, "outputs"), months, scraped_at, output)
+
+
 def reconcile_loads_job(spark: SparkSession, data_dir: str, months: int = DEFAULT_BACKFILL_MONTHS) -> DataFrame:
     lines = _lines(spark, data_dir)
     store = _new_store(spark, "reconcile")
@@ -489,6 +530,32 @@ SELECT sel.source_month, CAST(coalesce(data_lines, 0) AS BIGINT) AS data_lines,
 FROM sel LEFT JOIN counts ON counts.source_month = sel.source_month"""
 
 
+PLAN_MONTH_LOADS_SQL = _LATEST_DATA_LINES_SQL + f""",
+listed AS (
+  SELECT DISTINCT json_extract_string(unnest(json_transform(body, '["JSON"]')), '$.date') AS source_month FROM availability
+  WHERE http_status = 200 AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'ARRAY'
+),
+counts AS (
+  SELECT source_month, count(*) FILTER (WHERE n_fields >= 9 AND {_COORD_OK.format(x='latitude_text')}
+                                        AND {_COORD_OK.format(x='longitude_text')}) AS accepted
+  FROM rows GROUP BY source_month
+),
+published AS (SELECT source_month, max(published_at) AS published_at FROM files GROUP BY source_month),
+kept AS (
+  SELECT source_month, count(*) AS stored, max(scraped_at) AS loaded_at FROM crimes
+  WHERE starts_with(source_endpoint, 'bulk-csv-archive/') GROUP BY source_month
+)
+SELECT source_month, CAST(coalesce(accepted, 0) AS BIGINT) AS accepted, published_at, CAST(coalesce(stored, 0) AS BIGINT) AS stored,
+  loaded_at, CASE WHEN coalesce(stored, 0) = 0 AND accepted > 0 THEN 'load' WHEN coalesce(stored, 0) = 0 THEN 'wait'
+    WHEN accepted > 0 AND published_at > loaded_at THEN 'reload' ELSE 'current' END AS action
+FROM listed LEFT JOIN counts USING (source_month) LEFT JOIN published USING (source_month) LEFT JOIN kept USING (source_month)
+WHERE regexp_full_match(source_month, '[0-9]{{4}}-(0[1-9]|1[0-2])')"""
+
+BACKFILL_TO_OUTPUTS_SQL = f"""WITH loaded AS ({RECONCILE_LOADS_SQL})
+SELECT source_month, destination, stored AS rows,
+  CASE destination WHEN 'csv' THEN 'crimes_ALL_BT_' || source_month || '.csv' END AS file_name
+FROM loaded, (VALUES ('table'), ('csv')) d(destination) WHERE stored > 0"""
+
 RELOAD_REVISED_MONTHS_SQL = f"""WITH {_STREET_FILES_SQL},
 per_archive AS (SELECT source_month, archive, published_at, max(member) AS member FROM sf GROUP BY ALL),
 ranked AS (

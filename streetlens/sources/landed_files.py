@@ -72,7 +72,7 @@ def stream_landed_files(spark: SparkSession, folder: str, suffix: str = STREET_F
 
     ``*.zip`` files are archives; ``*.csv`` files are unpacked street files and lie in a folder
     named for their archive. A file's modification time counts as its publication. Files of
-    any age are read, each once. Rows with an ``error`` tell which file or member cannot be read.
+    any age are read, each path once. Rows with an ``error`` tell which file or member cannot be read.
     """
     reader = (spark.readStream.format("binaryFile").schema(LISTING_SCHEMA).option("recursiveFileLookup", True)
               .option("pathGlobFilter", f"{{*.zip,*{suffix}}}").option("maxFileAge", "36500d"))

@@ -24,7 +24,7 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -49,8 +49,6 @@ def _norm(v):
         return v.to_pydatetime().replace(tzinfo=None)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
-    if v is pd.NaT:
-        return None
     try:
         if pd.isna(v):
             return None
