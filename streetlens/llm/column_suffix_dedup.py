@@ -240,7 +240,7 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, whole_characters
     """``docs(doc_id, text)`` without the bytes of any string of ``length`` bytes that starts twice.
 
     One row per document: the columns ``keys``, ``kept_bytes``, ``n_removed`` and
-    ``n_spans``. All places of a string go, also the first. Null text is empty. With
+    ``n_spans``. A key named ``row`` must be the whole row. All places of a string go, also the first. Null text is empty. With
     ``whole_characters``, what is left of a character that is cut in half goes too. Equal
     texts have equal results, so tables are joined on a digest of the text.
     """
@@ -269,10 +269,12 @@ def remove_repeats(docs: DataFrame, length: int = REPEAT_BYTES, whole_characters
                                                            (F.col("first") + F.col("stop")).alias("stop"))).alias("cuts")))
     changes = stored(classes.select("digest", "copies").join(cuts, "digest", "left")
                      .where("copies > 1 or cuts is not null"), "cuts")
-    held = docs.select(*[c.alias(name) for name, c in keys.items()], text.alias("text"),
+    # a whole row brings its text along, which is then not shuffled a second time
+    own_text = F.coalesce("row.text", F.lit("")).cast("binary") if "row" in keys else F.col("text")
+    held = docs.select(*[c.alias(name) for name, c in keys.items()], *([] if "row" in keys else [text.alias("text")]),
                        F.unhex(F.md5(text)).alias("digest")).join(changes, "digest", "left")
     left = F.arrow_udf(_remover(whole_characters), "kept_bytes binary, n_removed long, n_spans long").asNondeterministic()
-    return held.select(*keys, left("text", "copies", "cuts").alias("left")).select(*keys, "left.*")
+    return held.select(*keys, left(own_text, "copies", "cuts").alias("left")).select(*keys, "left.*")
 
 
 def remove_repeats_job(spark: SparkSession, data_dir: str) -> DataFrame:
