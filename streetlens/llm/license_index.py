@@ -1,22 +1,23 @@
 """Licence notices in files, through a positional index of rare words.
 
 Notices are often reflowed, commented or cut short, so a search for their full text
-misses them. Each notice has a key phrase that may not be missing, and is looked up by
-the rarest word of it, judged by how few documents of the corpus hold that word. So
-no notice depends on what else a file holds. Each hit proposes where the notice would
-begin; there, the key phrase must stand in full, and the share of the notice's words
-that stand in place is the score. All of it runs as column expressions.
+misses them. The index lists, for the rarest words of each notice's key phrase, their
+places in the notice; rarity is judged by how few documents of the corpus hold a word.
+Each such word of a file proposes where a notice would begin, and only beginnings that
+all of the notice's listed words propose are kept. There, the key phrase must stand in
+full, and the share of the notice's words that stand near their places is the score. No
+notice depends on what else a file holds. All of it runs as column expressions.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
+from .license_notices import NOTICES, Notice
 
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
@@ -27,47 +28,9 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-
-
-@dataclass(frozen=True)
-class Notice:
-    """The usual words of a licence notice and the phrase of it that may not be missing."""
-
-    label: str
-    key: str
-    text: str
-
-
-NOTICES = (
-    Notice("apache", "apache license", "licensed under the apache license version 2 0"),
-    Notice("apache", "in compliance with the license",
-           "you may not use this file except in compliance with the license you may obtain a copy of the license at"),
-    Notice("bsd", "redistribution and use in source and binary forms",
-           "redistribution and use in source and binary forms with or without modification are permitted provided that "
-           "the following conditions are met"),
-    Notice("cc-by-nc", "cc by nc", "licensed under cc by nc 4 0"),
-    Notice("cc-by-sa", "cc by sa", "licensed under cc by sa 4 0"),
-    Notice("cc-by", "creative commons attribution",
-           "this work is licensed under a creative commons attribution 4 0 international license"),
-    Notice("gpl", "gnu general public license",
-           "this work is licensed under the gnu general public license version 3"),
-    Notice("gpl", "free software foundation",
-           "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
-           "the free software foundation"),
-    Notice("isc", "permission to use copy modify and or distribute this software",
-           "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
-           "granted"),
-    Notice("lgpl", "gnu lesser general public license",
-           "under the terms of the gnu lesser general public license as published by the free software foundation"),
-    Notice("mit", "permission is hereby granted free of charge",
-           "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-           "documentation files"),
-    Notice("mit", "mit license", "released under the mit license"),
-    Notice("mpl", "mozilla public license", "subject to the terms of the mozilla public license v 2 0"),
-    Notice("unlicense", "released into the public domain",
-           "this is free and unencumbered software released into the public domain"),
-)
 MIN_SCORE = 0.6
+LISTED_WORDS = 3    # of each phrase, its rarest
+SHIFT = 3           # words that a name or a cut may move the rest of a notice by
 
 
 def text_words(text: Column) -> Column:
@@ -79,35 +42,53 @@ def texts(values: list[str]) -> Column:
     return F.array(*map(F.lit, values))
 
 
-def word_rarity(words: DataFrame) -> dict[str, float]:
-    """Inverse document frequency of every notice word over all rows of ``words(words)``.
+def document_counts(words: DataFrame, vocabulary: list[str]) -> dict[str, int]:
+    """How many rows of ``words(words)`` hold each word of ``vocabulary``, which bounds what reaches the driver."""
+    held = words.select(F.explode(F.array_intersect(texts(vocabulary), "words")).alias("word"))
+    return {r["word"]: r["n"] for r in held.groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
 
-    One number per word of ``NOTICES`` reaches the driver, whatever the corpus holds.
-    """
-    vocabulary = sorted({w for notice in NOTICES for w in notice.text.split()})
-    held = [F.count_if(F.array_contains("known", w)).alias(w) for w in vocabulary]
-    row = words.select(F.array_intersect("words", texts(vocabulary)).alias("known")).agg(F.count(F.lit(1)), *held).first()
-    return {w: math.log((1 + row[0]) / (1 + n)) for w, n in zip(vocabulary, row[1:])}
+
+def rare_word_index(words: DataFrame, phrases: list[str]) -> dict[str, dict[str, int]]:
+    """For each phrase, its ``LISTED_WORDS`` rarest words and where each stands in it first."""
+    held_by = document_counts(words, sorted({w for phrase in phrases for w in phrase.split()}))
+    index = {}
+    for phrase in phrases:
+        listed = phrase.split()
+        rarest = sorted(set(listed), key=lambda w: (held_by.get(w, 0), w))[:LISTED_WORDS]
+        index[phrase] = {w: listed.index(w) for w in rarest}
+    return index
 
 
-def places_of(words: Column, phrase: list[str], rarest: str) -> Column:
-    """Where the words of a phrase stand one after another, looked up by the ``rarest`` of them."""
-    ahead = phrase.index(rarest)
-    starts = F.transform(words, lambda w, i: F.when(w == rarest, i - ahead))
-    return F.filter(starts, lambda i: (i >= 0) & (F.slice(words, F.greatest(i, F.lit(0)) + 1, len(phrase)) == texts(phrase)))
+def proposed_begins(word: str, ahead: int) -> Column:
+    """Where a phrase would begin that has ``word`` after its first ``ahead`` words."""
+    return F.transform(F.filter("hits", lambda hit: hit["word"] == word), lambda hit: hit["place"] - ahead)
+
+
+def places_of(phrase: str, listed: dict[str, int]) -> Column:
+    """Where ``phrase`` stands in ``words``, or null if ``held`` lacks one of its ``listed`` words.
+
+    A place counts if all listed words propose it, and then all words must stand there.
+    """
+    begins = reduce(F.array_intersect, [proposed_begins(word, ahead) for word, ahead in listed.items()])
+    whole = phrase.split()
+    standing = F.filter(begins, lambda i: (i >= 0) & (
+        F.slice("words", F.greatest(i, F.lit(0)) + 1, len(whole)) == texts(whole)))
+    return F.when(F.size(F.array_intersect("held", texts(list(listed)))) == len(listed), standing)
 
 
-def notice_scores(words: Column, rarest: str, notice: Notice) -> Column:
-    """Scores of all places where a notice's key phrase stands."""
+def notice_score(notice: Notice, places: Column) -> Column:
+    """The greatest share of a notice's words that stand near their places, over all places of its key phrase."""
     listed = notice.text.split()
-    key = notice.key.split()
-    at = next(i for i in range(len(listed)) if listed[i:i + len(key)] == key)
+    ahead = len(notice.text[:f" {notice.text} ".index(f" {notice.key} ")].split())
 
-    def share(start: Column) -> Column:
-        same = [F.when(start + i >= 0, F.get(words, start + i) == w).otherwise(False) for i, w in enumerate(listed)]
-        return sum((F.coalesce(s, F.lit(False)).cast("int") for s in same), F.lit(0)) / len(listed)
+    def near(place: Column, word: Column, i: Column) -> Column:
+        at = place - ahead + i
+        first = F.greatest(at - SHIFT, F.lit(0))
+        return F.array_contains(F.slice("words", first + 1, F.greatest(at + SHIFT + 1 - first, F.lit(0))), word)
 
-    return F.transform(places_of(words, key, rarest), lambda place: share(place - at))
+    shares = F.transform(places, lambda place: F.size(F.filter(
+        texts(listed), lambda word, i: near(place, word, i))) / F.lit(len(listed)))
+    return F.coalesce(F.array_max(shares), F.lit(0.0))
 
 
 def license_labels(docs: DataFrame, text: str = "text", **keys: Column) -> DataFrame:
@@ -118,19 +99,18 @@ def license_labels(docs: DataFrame, text: str = "text", **keys: Column) -> DataF
     best notice's share of words, else 0.
     """
     words = docs.select(*[c.alias(k) for k, c in keys.items()], text_words(F.col(text)).alias("words"))
-    rarity = word_rarity(words)
-    rarest_first = sorted(rarity, key=lambda w: (-rarity[w], w))
-    # a phrase can only stand where the rarest of its words does
-    telling = {phrase: min(phrase.split(), key=rarest_first.index) for phrase in [*PHRASES, *(n.key for n in NOTICES)]}
-
-    found = words.withColumn("held", F.array_intersect(texts(sorted(set(telling.values()))), F.col("words")))
-    found = found.withColumns({f"_{label}": F.when(F.array_contains("held", telling[phrase]), places_of(
-        F.col("words"), phrase.split(), telling[phrase])) for phrase, label in PHRASES.items()})
-    scores = [F.when(F.array_contains("held", telling[n.key]), F.struct(
-        F.lit(n.label).alias("label"),
-        F.coalesce(F.array_max(notice_scores(F.col("words"), telling[n.key], n)), F.lit(0.0)).alias("score")))
-        for n in NOTICES]
-    found = found.withColumn("notices", F.filter(F.array(*scores), lambda s: s["score"] >= MIN_SCORE))
+    index = rare_word_index(words, sorted({*PHRASES, *(n.key for n in NOTICES)}))
+    vocabulary = sorted({w for listed in index.values() for w in listed})
+
+    found = words.withColumn("held", F.array_intersect(texts(vocabulary), "words"))
+    hits = F.filter(F.transform("words", lambda w, i: F.when(
+        w.isin(vocabulary), F.struct(w.alias("word"), i.alias("place")))), lambda h: h.isNotNull())
+    found = found.withColumn("hits", F.when(F.size("held") > 1, hits))
+    found = found.withColumns({f"_{label}": places_of(phrase, index[phrase]) for phrase, label in PHRASES.items()})
+    scores = [F.struct(F.lit(n.label).alias("label"), notice_score(n, places_of(n.key, index[n.key])).alias("score"))
+              for n in NOTICES]
+    found = found.withColumn("notices", F.when(F.size("held") > 1, F.filter(
+        F.array(*scores), lambda s: s["score"] >= MIN_SCORE)).otherwise(F.array().cast("array<struct<label:string,score:double>>")))
 
     places = F.flatten(F.array(*[F.coalesce(F.col(f"_{label}"), F.array().cast("array<int>"))
                                  for label in PHRASES.values()]))
