@@ -92,12 +92,12 @@ def export_csv(crimes: DataFrame, out_dir: str, label: str = AUDIT_DISTRICT, hea
     return spark.createDataFrame(result, "file_name string, rows bigint")
 
 
-def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """Read files made by export_csv back with the declared types; source_month
-    comes from each file's name."""
+def read_csv_export(spark: SparkSession, path: str, label: str = "*") -> DataFrame:
+    """Read files made by export_csv (of one ``label`` or of all) back with the declared
+    types; source_month comes from each file's name."""
     schema = CRIMES_SCHEMA.fields[:-1]
     from pyspark.sql import types as T
     df = (spark.read.schema(T.StructType(schema)).options(**CSV_READ_OPTIONS)
-          .option("pathGlobFilter", "crimes_*.csv").csv(path))
+          .option("pathGlobFilter", f"crimes_{label}_*.csv").csv(path))
     name = F.element_at(F.split(F.col("_metadata.file_name"), "_"), -1)
     return df.withColumn("source_month", F.regexp_replace(name, r"\.csv$", ""))

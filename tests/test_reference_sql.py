@@ -36,7 +36,8 @@ CASES = [
     (region_reports, "outcome_revisions"), (region_reports, "district_month_gaps"),
     (street_ingest, "plan_month_loads"), (street_ingest, "backfill_to_outputs"),
     (storage_jobs, "write_crimes_table"), (storage_jobs, "write_crimes_jdbc"), (storage_jobs, "read_stored_crimes"),
-    (storage_jobs, "export_crimes_csv"), (storage_jobs, "route_outputs"), (storage_jobs, "register_catalog"),
+    (storage_jobs, "export_crimes_csv"), (storage_jobs, "export_then_reload_csv"), (storage_jobs, "route_outputs"),
+    (storage_jobs, "register_catalog"),
 ]
 
 
