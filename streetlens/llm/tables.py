@@ -16,10 +16,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` as Parquet in the shared working folder and return it reread.
 
     A later step then reads only the columns it needs, and a lost executor
-    costs no more than the tasks it was running.
+    costs no more than the tasks it was running. Zstandard takes less disk than the default
+    for texts, and no buffers outside the heap that grow with the longest of them.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     for paths in _lists:
         paths.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
