@@ -37,6 +37,9 @@ TRIE_PHRASES = 250_000
 BLOCK_WORDS = 1_000_000
 COUNTED_WORDS = 300_000
 BITMAP_BITS = 27
+PAIR_BITS = 40  # of a pair's hash
+PART_BITS = 12  # the first of them, which deal pairs to tasks
+HELD_PAIRS = 4_000_000
 NO_LANGUAGE = "und"
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -110,18 +113,62 @@ def held(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bitmap[bits >> 3] >> (bits & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def _pair_counter(frequent: np.ndarray) -> Callable:
-    """Counts of hashed pairs of frequent words."""
+def _summed(pairs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair once, in order, with the sum of its counts."""
+    order = np.argsort(pairs, kind="stable")
+    pairs, counts = pairs[order], counts[order]
+    first = np.flatnonzero(np.concatenate([np.ones(min(1, len(pairs)), bool), pairs[1:] != pairs[:-1]]))
+    return pairs[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+def _pair_counter(frequent: np.ndarray, min_count: int) -> Callable:
+    """Counts of hashed pairs of frequent words, as packed arrays for each part of the hash space.
+
+    A pair takes four bytes within its part. Counts stop at ``min_count``, beyond which a pair is
+    frequent whatever else is found.
+    """
+    count_type = np.min_scalar_type(min_count)
+
+    def packed(pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        parts = pairs >> np.uint64(PAIR_BITS - PART_BITS)
+        ends = np.append(np.flatnonzero(parts[1:] != parts[:-1]) + 1, len(parts))
+        starts = np.append(0, ends[:-1])
+        inner = (pairs & np.uint64((1 << PAIR_BITS - PART_BITS) - 1)).astype(np.uint32)
+        counts = np.minimum(counts, min_count).astype(count_type)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(parts[starts].astype(np.int32)), pa.array([inner[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary()),
+             pa.array([counts[i:j].tobytes() for i, j in zip(starts, ends)], pa.binary())], names=["part", "pairs", "counts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
+        hashes, pairs, counts = WordHashes(), np.empty(0, np.uint64), np.empty(0, np.int64)
         for lang, words in _blocks(batches):
             block = Hashed(hashes, lang, words, frequent)
-            pairs, counts = np.unique(block.runs(2)[block.marked[:-1] & block.marked[1:]] >> np.uint64(24), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs.astype(np.int64)), pa.array(counts.astype(np.int32))],
-                                             names=["pair", "n"])
+            found, n = np.unique(block.runs(2)[block.marked[:-1] & block.marked[1:]] >> np.uint64(64 - PAIR_BITS), return_counts=True)
+            pairs, counts = _summed(np.concatenate([pairs, found]), np.concatenate([counts, n]))
+            if len(pairs) >= HELD_PAIRS:
+                yield packed(pairs, counts)
+                pairs, counts = pairs[:0], counts[:0]
+        if len(pairs):
+            yield packed(pairs, counts)
     return count
 
 
+def _frequent_pairs(min_count: int) -> Callable:
+    """The bits of the frequent pairs in one part of the hash space."""
+    count_type = np.min_scalar_type(min_count)
+
+    def find(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, counts = np.empty(0, np.uint32), np.empty(0, np.int64)
+        for batch in batches:
+            rows = zip(batch.column("pairs").to_pylist(), batch.column("counts").to_pylist())
+            found, n = zip(*((np.frombuffer(p, np.uint32), np.frombuffer(c, count_type)) for p, c in rows))
+            pairs, counts = _summed(np.concatenate([pairs, *found]), np.concatenate([counts, *n]))
+        inner = pairs[counts >= min_count].astype(np.int64) >> PAIR_BITS - BITMAP_BITS
+        bits = np.unique(inner | key[0].as_py() << BITMAP_BITS - PART_BITS)
+        yield pa.RecordBatch.from_arrays([pa.array(bits, pa.int64())], names=["bit"])
+    return find
+
+
 def _run_finder(frequent: np.ndarray, pairs: np.ndarray, min_count: int, max_words: int) -> Callable:
     """Distinct runs all of whose neighbouring pairs are frequent, with their counts in a block.
 
@@ -300,8 +347,9 @@ def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     words = stored(texts.mapInArrow(_count_words, "lang string, phrase string, n long, bit long")
                    .groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.first("bit").alias("bit")), "words")
     frequent = _bitmap(words.where(F.col("n") >= min_count), F.col("bit"))
-    pairs = texts.mapInArrow(_pair_counter(frequent), "pair long, n int").groupBy("pair").agg(F.sum("n").alias("n"))
-    pair_bits = _bitmap(pairs.where(F.col("n") >= min_count), F.shiftright("pair", 40 - BITMAP_BITS))
+    pairs = (texts.mapInArrow(_pair_counter(frequent, min_count), "part int, pairs binary, counts binary")
+             .groupBy("part").applyInArrow(_frequent_pairs(min_count), "bit long"))
+    pair_bits = _bitmap(pairs, F.col("bit"))
     runs = (texts.mapInArrow(_run_finder(frequent, pair_bits, min_count, max_words), "lang string, phrase string, n long")
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("lang", "phrase"))
     candidates = stored(runs, "candidates")
