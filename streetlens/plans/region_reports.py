@@ -10,11 +10,13 @@ from ..functions.dates import EPOCH, in_trailing_window, is_strict_month
 from ..functions.numbers import is_finite, ratio
 from ..functions.text import humanise
 from ..operators.dedupe import latest_per_key
-from ..operators.spatial import finite_points, within_radius
+from ..operators.geocode import probes_from_requests
+from ..operators.spatial import finite_points, probes_renamed, within_radius
 from ..schemas import BULK_ENDPOINT_PREFIX, CRIMES_COLUMNS
+from ..session import cut_lineage
 from .area_reports import DEFAULT_MONTHS, DEFAULT_RADIUS_M, node_counts
 from .common import resolve_as_of, tables
-from .sql_common import AS_OF_SQL, haversine_sql
+from .sql_common import AS_OF_SQL, PROBES_SQL, haversine_sql
 
 # Category slugs of the bulk files and what the query feed calls the same category.
 QUERY_FEED_SLUGS = {
@@ -61,6 +63,30 @@ def unify_feeds(crimes: DataFrame) -> DataFrame:
     return latest.unionByName(left.select(*CRIMES_COLUMNS)).unionByName(rows.where(bulk & ~placed))
 
 
+def postcode_incidents(crimes: DataFrame, gazetteer: DataFrame, as_of, radius_m: float = DEFAULT_RADIUS_M,
+                       months: int = DEFAULT_MONTHS) -> DataFrame:
+    """Every located postcode with its coordinates, district and nearby incidents, 0 when there are none."""
+    postcodes = finite_points(gazetteer).withColumn("district", F.substring_index("postcode", " ", 1))
+    places = postcodes.select(F.col("latitude").alias("probe_lat"), F.col("longitude").alias("probe_lng")).distinct()
+    nodes = node_counts(crimes, [], in_trailing_window("crime_date", as_of, months))
+    near = (within_radius(nodes, places, radius_m).groupBy("probe_lat", "probe_lng").agg(F.sum("cnt").alias("incidents"))
+            .withColumnsRenamed({"probe_lat": "latitude", "probe_lng": "longitude"}))
+    return (postcodes.join(near, ["latitude", "longitude"], "left")
+              .select("postcode", "latitude", "longitude", "district", F.coalesce("incidents", F.lit(0)).alias("incidents")))
+
+
+def safer_nearby_postcodes(crimes: DataFrame, requests: DataFrame, gazetteer: DataFrame, as_of, radius_m: float = DEFAULT_RADIUS_M,
+                           months: int = DEFAULT_MONTHS, search_m: float = 2000.0, first: int = 10) -> DataFrame:
+    """For each requested postcode, the ``first`` postcodes within ``search_m`` that have fewer incidents nearby."""
+    scored = cut_lineage(postcode_incidents(crimes, gazetteer, as_of, radius_m, months).drop("district"))
+    asked = probes_from_requests(requests, gazetteer).join(scored.select("postcode", "incidents"), "postcode")
+    others = scored.withColumnsRenamed({"postcode": "alternative", "incidents": "alternative_incidents"})
+    safer = within_radius(others, probes_renamed(asked), search_m).where(F.col("alternative_incidents") < F.col("incidents"))
+    place = F.row_number().over(Window.partitionBy("postcode").orderBy("alternative_incidents", "distance_m", "alternative"))
+    return (safer.withColumn("rank", place).where(F.col("rank") <= first)
+            .select("postcode", "incidents", "rank", "alternative", "alternative_incidents", "distance_m"))
+
+
 def postcode_safety_ranking(crimes: DataFrame, gazetteer: DataFrame, as_of, radius_m: float = DEFAULT_RADIUS_M,
                             months: int = DEFAULT_MONTHS) -> DataFrame:
     """Every located postcode with its nearby incidents and how it compares with all others.
@@ -69,14 +95,7 @@ def postcode_safety_ranking(crimes: DataFrame, gazetteer: DataFrame, as_of, radi
     small, and running sums over it say how many postcodes have fewer or more, so no task
     sorts all postcodes.
     """
-    postcodes = finite_points(gazetteer).withColumn("district", F.substring_index("postcode", " ", 1))
-    places = postcodes.select(F.col("latitude").alias("probe_lat"), F.col("longitude").alias("probe_lng")).distinct()
-    nodes = node_counts(crimes, [], in_trailing_window("crime_date", as_of, months))
-    near = (within_radius(nodes, places, radius_m).groupBy("probe_lat", "probe_lng").agg(F.sum("cnt").alias("incidents"))
-            .withColumnsRenamed({"probe_lat": "latitude", "probe_lng": "longitude"}))
-    scored = (postcodes.join(near, ["latitude", "longitude"], "left")
-              .select("postcode", "district", F.coalesce("incidents", F.lit(0)).alias("incidents")))
-
+    scored = postcode_incidents(crimes, gazetteer, as_of, radius_m, months).select("postcode", "district", "incidents")
     per_count = scored.groupBy("district", "incidents").agg(F.count(F.lit(1)).alias("n"))
 
     def compared(counts: DataFrame, keys: list[str], fewer: str, safer: str) -> DataFrame:
@@ -144,6 +163,12 @@ def postcode_safety_ranking_job(spark: SparkSession, data_dir: str, as_of=None,
     return postcode_safety_ranking(crimes, gazetteer, resolve_as_of(crimes, as_of), radius_m, months)
 
 
+def safer_nearby_postcodes_job(spark: SparkSession, data_dir: str, as_of=None, radius_m: float = DEFAULT_RADIUS_M,
+                               months: int = DEFAULT_MONTHS, search_m: float = 2000.0, first: int = 10) -> DataFrame:
+    crimes, requests, gazetteer = tables(spark, data_dir, "crimes", "postcode_requests", "gazetteer")
+    return safer_nearby_postcodes(crimes, requests, gazetteer, resolve_as_of(crimes, as_of), radius_m, months, search_m, first)
+
+
 def outcome_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcome_revisions(*tables(spark, data_dir, "crimes"))
 
@@ -208,6 +233,18 @@ SELECT *, CAST(rank() OVER (ORDER BY incidents) AS INTEGER) AS rank,
   (rank() OVER (PARTITION BY district ORDER BY incidents DESC) - 1) / count(*) OVER (PARTITION BY district) AS safer_than_district
 FROM scored"""
 
+SAFER_NEARBY_POSTCODES_SQL = f"""WITH {PROBES_SQL},
+scored AS ({POSTCODE_SAFETY_RANKING_SQL}),
+pairs AS (
+  SELECT p.postcode, mine.incidents, o.postcode AS alternative, o.incidents AS alternative_incidents,
+    {haversine_sql('p.plat', 'p.plng', 'g.latitude', 'g.longitude')} AS distance_m
+  FROM probes p JOIN scored mine USING (postcode) JOIN scored o ON o.incidents < mine.incidents
+    JOIN gazetteer g ON g.postcode = o.postcode AND abs(g.latitude - p.plat) < 0.03
+)
+SELECT postcode, incidents, CAST(place AS INTEGER) AS rank, alternative, alternative_incidents, distance_m FROM (
+  SELECT *, row_number() OVER (PARTITION BY postcode ORDER BY alternative_incidents, distance_m, alternative) AS place
+  FROM pairs WHERE distance_m <= 2000) WHERE place <= 10"""
+
 OUTCOME_REVISIONS_SQL = f"""WITH loads AS (
   SELECT *, row_number() OVER (PARTITION BY persistent_id, scraped_at ORDER BY {_DESC}) AS place
   FROM crimes WHERE persistent_id IS NOT NULL

@@ -26,6 +26,7 @@ from ..session import cut_lineage, fresh_dir
 from ..sinks.audit import append_audit, audit_row, now_utc
 from ..sinks.crimes_table import write_crimes_table
 from ..sinks.csv_export import export_csv
+from ..sinks.pending import replace_street_rows
 from ..sinks.router import MODES
 from ..sinks.store import (Store, escape_partition_value, list_dirs, read_crimes_table, read_parquet_or_empty,
                            unescape_partition_value)
@@ -88,11 +89,12 @@ def validation_counts(validated: DataFrame) -> DataFrame:
 
 def load_months(lines: DataFrame, months: DataFrame, store: Store, scraped_at=None,
                 suffix: str = STREET_FILE_SUFFIX, audit: bool = True,
-                files: DataFrame | None = None, output: str = "table") -> list[tuple]:
+                files: DataFrame | None = None, output: str = "table", keep_query_rows: bool = False) -> list[tuple]:
     """Load the latest issue of each listed month into the store.
 
     ``output`` is 'table', 'csv' or 'both'; exports alone leave no audit rows.
-    Returns the audit rows. ``files`` overrides which file each month is loaded
+    With ``keep_query_rows``, rows of the query feed stay in the table's reloaded months; call
+    ``clear_pending`` afterwards. Returns the audit rows. ``files`` overrides which file each month is loaded
     from (archive, member, source_month).
     """
     if output not in MODES:
@@ -108,7 +110,7 @@ def load_months(lines: DataFrame, months: DataFrame, store: Store, scraped_at=No
     def load(some: list[str]) -> list[tuple]:
         started = now_utc()
         accepted = _load(month_file_lines(lines, files.where(F.col("source_month").isin(some))),
-                         some, store, scraped_at, output)
+                         some, store, scraped_at, output, keep_query_rows)
         completed = now_utc()
         return [audit_row(m, started, completed, "SUCCESS", accepted.get(m, 0)) for m in some]
 
@@ -129,13 +131,16 @@ def load_months(lines: DataFrame, months: DataFrame, store: Store, scraped_at=No
     return rows
 
 
-def _load(month_lines: DataFrame, months: list[str], store: Store, scraped_at, output: str) -> dict[str, int]:
+def _load(month_lines: DataFrame, months: list[str], store: Store, scraped_at, output: str,
+          keep_query_rows: bool = False) -> dict[str, int]:
     """Parse and deliver the lines of some months; returns the accepted lines per month."""
     # validated lines are materialised once in the checkpoint folder: the outputs,
     # the reject quarantine and the counts all read them from there
     checked = cut_lineage(validate_street_rows(split_street_rows(month_lines, keep_line=True)))
     accepted = normalise_street_rows(checked.where("status = 'accepted'"), scraped_at).select(*CRIMES_COLUMNS)
-    if output != "csv":
+    if output != "csv" and keep_query_rows:
+        replace_street_rows(accepted, store, months)
+    elif output != "csv":
         write_crimes_table(accepted, store.crimes, replace_months=months)
     if output != "table":
         export_csv(accepted, store.exports)

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..schemas import CRIMES_DDL, SCRAPE_RUNS_DDL
-from .store import Store
+from .report_views import REPORT_VIEWS
+from .store import Store, list_dirs
 
-VIEW_NAMES = ("v_crime_by_postcode_month", "v_crime_score_12m", "v_crime_yoy_trend", "v_street_hotspots")
+VIEW_NAMES = tuple(REPORT_VIEWS)
 
 
 def register_catalog(spark: SparkSession, store: Store, as_of) -> DataFrame:
     """Create the crimes and scrape_runs tables over the store if absent (never
     emptied; a name registered earlier for another store is re-registered) and
     (re)create the four report views for ``as_of``. Running it again changes
-    nothing. Other sessions of the same Spark application read the views as
-    ``global_temp.<name>``. Returns (name, kind, rows)."""
-    from ..plans.district_reports import district_month_counts, district_scorecard, district_yoy_trend, street_hotspots
+    nothing. The catalog keeps the views as SQL text, so every session that uses it
+    reads them by name. Returns (name, kind, rows)."""
     # a name registered earlier for another store is unregistered first; the
     # tables are external, so dropping the name never touches their files
     for name, path in (("crimes", store.crimes), ("scrape_runs", store.scrape_runs)):
@@ -32,16 +32,14 @@ def register_catalog(spark: SparkSession, store: Store, as_of) -> DataFrame:
     spark.catalog.recoverPartitions("crimes")
     spark.catalog.refreshTable("crimes")
     spark.catalog.refreshTable("scrape_runs")
-    crimes = spark.table("crimes")
-    views = {
-        "v_crime_by_postcode_month": district_month_counts(crimes),
-        "v_crime_score_12m": district_scorecard(crimes, as_of),
-        "v_crime_yoy_trend": district_yoy_trend(crimes, as_of),
-        "v_street_hotspots": street_hotspots(crimes, as_of),
-    }
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-        df.createOrReplaceGlobalTempView(name)
+    if not list_dirs(spark, store.crimes):  # files without rows give the views their columns
+        empty = spark.createDataFrame([], CRIMES_DDL).drop("source_month", "crime_date")
+        empty.write.mode("overwrite").parquet(f"{store.crimes}/source_month=1970-01/crime_date=1970-01-01")
+    files = "parquet.`" + _qualified(spark, store.crimes).replace("`", "``") + "`"
+    for name, text in REPORT_VIEWS.items():
+        query = text.format(crimes=files, as_of=as_of)
+        spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        spark.sql(f"CREATE OR REPLACE GLOBAL TEMPORARY VIEW {name} AS {query}")
     rows = [("crimes", "table", spark.table("crimes").count()),
             ("scrape_runs", "table", spark.table("scrape_runs").count())]
     rows += [(name, "view", spark.table(name).count()) for name in VIEW_NAMES]

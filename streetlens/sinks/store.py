@@ -44,6 +44,14 @@ class Store:
     def unreadable_files(self) -> str:
         return f"{self.root}/unreadable_files"
 
+    @property
+    def pending_rows(self) -> str:
+        return f"{self.root}/pending_rows"
+
+    @property
+    def pending_months(self) -> str:
+        return f"{self.root}/pending_months"
+
     @property
     def exports(self) -> str:
         return f"{self.root}/exports"

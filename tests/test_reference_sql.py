@@ -2,7 +2,8 @@
 
 import pytest
 
-from streetlens.plans import api_ingest, area_reports, district_reports, quality_reports, region_reports, storage_jobs, street_ingest
+from streetlens.plans import (api_ingest, area_reports, district_reports, postcode_counts, quality_reports, region_reports,
+                              scheduled_update, storage_jobs, street_ingest)
 from tests.compare import assert_same_rows
 from tests.conftest import sf_dir
 
@@ -37,7 +38,8 @@ CASES = [
     (street_ingest, "plan_month_loads"), (street_ingest, "backfill_to_outputs"),
     (storage_jobs, "write_crimes_table"), (storage_jobs, "write_crimes_jdbc"), (storage_jobs, "read_stored_crimes"),
     (storage_jobs, "export_crimes_csv"), (storage_jobs, "export_then_reload_csv"), (storage_jobs, "route_outputs"),
-    (storage_jobs, "register_catalog"),
+    (storage_jobs, "register_catalog"), (storage_jobs, "district_report_from_views"),
+    (region_reports, "safer_nearby_postcodes"), (postcode_counts, "postcode_month_counts"), (scheduled_update, "scheduled_update"),
 ]
 
 
