@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.spatial import probes_renamed, within_radius
+from ..operators.radius_totals import totals_within_radius
+from ..operators.spatial import finite_points, probes_renamed
 
 DISTRICT_MONTH_KEYS = ["postcode_district", "crime_month", "crime_date", "category", "category_name"]
 
@@ -34,11 +35,16 @@ def start_district_month_counts(crimes_stream: DataFrame, out_path: str, checkpo
 def start_watchlist_counts(crimes_stream: DataFrame, probes: DataFrame, out_path: str, checkpoint: str,
                            radius_m: float = 500.0, available_now: bool = True):
     """Start the stream that keeps monthly counts of incidents within
-    ``radius_m`` of every watched postcode in ``out_path``. Incoming rows meet
-    the static probe table in a grid-cell join."""
-    near = within_radius(crimes_stream.select("latitude", "longitude", "crime_month"), probes_renamed(probes), radius_m)
-    counts = near.groupBy("postcode", "crime_month").agg(F.count(F.lit(1)).alias("total"))
-    writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(_overwrite(out_path)))
+    ``radius_m`` of every watched postcode in ``out_path``. The state holds counts
+    per street node and month, which meet the watched postcodes after every batch."""
+    nodes = (finite_points(crimes_stream).groupBy("latitude", "longitude", F.col("crime_month").alias("label"))
+             .agg(F.count(F.lit(1)).alias("cnt")))
+    places = probes_renamed(probes).select(F.col("postcode").alias("id"), "probe_lat", "probe_lng", F.lit(radius_m).alias("radius"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        totals = totals_within_radius(batch, places)
+        totals.select(F.col("id").alias("postcode"), F.col("label").alias("crime_month"), "total").write.mode("overwrite").parquet(out_path)
+
+    writer = nodes.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()

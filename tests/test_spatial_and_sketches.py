@@ -5,7 +5,9 @@ import random
 
 from pyspark.sql import functions as F
 
+from streetlens.operators import radius_totals
 from streetlens.operators.clusters import connected_components
+from streetlens.operators.spatial import within_radius
 from streetlens.operators.nearest import nearest_points
 from streetlens.operators.polygons import invalid_areas, nodes_in_areas
 from streetlens.operators.sketches import approx_distinct, heavy_hitters
@@ -166,3 +168,14 @@ def test_forecast_interval_covers_held_out_months(spark):
 def test_hotspot_clusters_match_sql(spark):
     data = sf_dir("0.01")
     assert_same_rows(advanced_reports.hotspot_clusters_job(spark, data), advanced_reports.HOTSPOT_CLUSTERS_SQL, data)
+
+
+def test_totals_within_radius_equal_the_joined_rows(spark, monkeypatch):
+    monkeypatch.setattr(radius_totals, "BLOCK_ROWS", 7)
+    nodes = spark.range(400).select((54.59 + F.col("id") % 20 / 2000).alias("latitude"), (-5.94 + F.floor(F.col("id") / 20) / 1000).alias("longitude"))
+    counts = nodes.crossJoin(spark.createDataFrame([("a", 2), (None, 3)], "label string, cnt long"))
+    places = spark.createDataFrame([(i, 54.592 + i / 3000, -5.935 + i / 2500, 150 * (i % 5)) for i in range(20)] + [(99, None, 0.0, 500)],
+                                   "id long, probe_lat double, probe_lng double, radius int")
+    want = within_radius(counts, places, F.col("radius")).groupBy("id", "label").agg(F.sum("cnt").alias("total"))
+    got = radius_totals.totals_within_radius(counts, places)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr) != []
