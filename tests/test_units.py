@@ -143,3 +143,13 @@ def test_radius_join_salted_path_equals_broadcast_path(spark, monkeypatch):
     salted = within_radius(pdf, qdf, 700.0)
     assert "_salt" in salted._jdf.queryExecution().analyzed().toString()
     assert sorted((r["postcode"], r["id"]) for r in salted.collect()) == sorted(wide)
+
+
+def test_only_busy_cells_repeat_their_probes(spark, monkeypatch):
+    from streetlens.operators import spatial
+    monkeypatch.setattr(spatial, "BUSY_CELL", 10)
+    pts = spark.createDataFrame([(1, 1)] * 35 + [(2, 2)] * 10, "_cy long, _cx long")
+    cells = spark.createDataFrame([(1, 1), (2, 2), (3, 3)], "_cy long, _cx long")
+    salted, repeated = spatial._salted(pts, cells)
+    assert {(r["_cy"], r["count"]) for r in repeated.groupBy("_cy").count().collect()} == {(1, 4), (2, 1), (3, 1)}
+    assert salted.join(repeated, ["_cy", "_cx", "_salt"]).count() == pts.count()
