@@ -153,3 +153,10 @@ def test_only_busy_cells_repeat_their_probes(spark, monkeypatch):
     salted, repeated = spatial._salted(pts, cells)
     assert {(r["_cy"], r["count"]) for r in repeated.groupBy("_cy").count().collect()} == {(1, 4), (2, 1), (3, 1)}
     assert salted.join(repeated, ["_cy", "_cx", "_salt"]).count() == pts.count()
+
+
+def test_wide_circles_touch_few_cells(spark):
+    from streetlens.operators.spatial import CELL_DEG, cell_size, probe_cells
+    probe = spark.createDataFrame([(54.6, -5.93)], "lat double, lng double")
+    assert cell_size(500) == CELL_DEG and cell_size(1609.344) == 3 * CELL_DEG
+    assert probe_cells(probe, "lat", "lng", F.lit(1609.344), cell_size(1609.344)).count() <= 9
