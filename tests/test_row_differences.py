@@ -20,6 +20,12 @@ def test_copies_count(spark):
     assert found == {("a", 4, 4, 1, 1), ("b", 1, 0, 1, 0), ("c", 0, 1, 0, 1)}
 
 
+def test_values_in_other_columns_differ(spark):
+    before = spark.createDataFrame([("a", 1, None)], "month string, x long, y long")
+    after = spark.createDataFrame([("a", None, 1)], "month string, x long, y long")
+    assert [tuple(r) for r in row_differences(before, after, "month").collect()] == [("a", 1, 1, 1, 1)]
+
+
 def test_reload_keeps_awkward_texts(spark):
     def row(street: str | None, month: str = "2024-01", latitude: float | None = 54.5) -> tuple:
         return (None, 7, "drugs", "Drugs", month, dt.date(2024, 1, 1), "BT1", street, 3, latitude, -5.9, "", None, None,
