@@ -6,19 +6,20 @@ runs are first narrowed down and only then counted:
 * a run can be frequent only if its words are, and then only if its neighbouring pairs
   are. Frequent words and pairs are kept as bitmaps of a fixed size. Different words may
   share a bit, which lets more runs through but never loses one;
-* the runs that pass are the candidates. They are cut into tries of a bounded number of
-  phrases, each laid out as a double array and sent to all tasks in turn;
-* a task moves all places of its texts through a trie at once, one symbol a step, and
-  counts the states it ends in. Sums over all tasks are the exact frequencies.
+* from each place of a text, only the longest run that passes is kept. Every frequent
+  phrase that starts there begins this run, so nothing else of the corpus is needed;
+* equal runs are summed and cut into tries of a bounded number of runs, each laid out as
+  a double array. A task moves its runs through a trie at once, one symbol a step, and
+  counts the states they pass. Sums over all tries are the exact frequencies.
+
+The corpus is read three times, however many phrases are frequent.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +34,7 @@ MIN_COUNT = 30
 MAX_WORDS = 4
 INSIDE_PERCENT = 80
 FIRST_PHRASES = 2_000
-TRIE_PHRASES = 250_000
+TRIE_PHRASES = 120_000  # runs in one trie
 BLOCK_WORDS = 1_000_000
 COUNTED_WORDS = 300_000
 BITMAP_BITS = 27
@@ -169,27 +170,22 @@ def _frequent_pairs(min_count: int) -> Callable:
     return find
 
 
-def _run_finder(frequent: np.ndarray, pairs: np.ndarray, min_count: int, max_words: int) -> Callable:
-    """Distinct runs all of whose neighbouring pairs are frequent, with their counts in a block.
-
-    Pairs have been counted before, so a task names each of them once, as frequent enough.
-    """
+def _run_finder(frequent: np.ndarray, pairs: np.ndarray, max_words: int) -> Callable:
+    """The longest run from each place on all of whose neighbouring pairs are frequent, with counts in a block."""
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, named = WordHashes(), np.empty(0, np.uint64)
+        hashes = WordHashes()
         for lang, words in _blocks(batches):
             block = Hashed(hashes, lang, words, frequent)
             pair = block.marked[:-1] & block.marked[1:]
             pair[pair] = held(pairs, _bit(block.runs(2)[pair]))
             passing = pair
             for size in range(2, max_words + 1):
-                if size > 2:
-                    passing = passing[:-1] & pair[size - 2:]
-                places = np.flatnonzero(passing)
-                found, first, counts = np.unique(block.runs(size)[places], return_index=True, return_counts=True)
-                if size == 2:
-                    fresh = ~np.isin(found, named, assume_unique=True)
-                    named = np.concatenate([named, found[fresh]])
-                    first, counts = first[fresh], np.full(fresh.sum(), min_count)
+                ends = passing.copy()
+                if size < max_words:
+                    passing = passing[:-1] & pair[size - 1:]
+                    ends[:-1] &= ~passing
+                places = np.flatnonzero(ends)
+                _, first, counts = np.unique(block.runs(size)[places], return_index=True, return_counts=True)
                 phrases = [b" ".join(words[i:i + size]) for i in places[first].tolist()]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()),
@@ -217,8 +213,8 @@ def build_trie(phrases: list[tuple[str, str]], max_words: int = MAX_WORDS) -> Tr
     runs = [[BREAK + lang.encode(), *phrase.encode().split(b" ")] for lang, phrase in phrases]
     numbers = {word: i for i, word in enumerate(sorted({word for run in runs for word in run}))}
     table = np.full((len(runs), max_words + 1), -1, np.int64)
-    for i, run in enumerate(runs):
-        table[i, :len(run)] = [numbers[word] for word in run]
+    sizes = np.fromiter(map(len, runs), np.int64, len(runs))
+    table[np.arange(max_words + 1) < sizes[:, None]] = [numbers[word] for run in runs for word in run]
     symbols = np.where(table[:, :, None] < 0, -1, _symbols(table)).reshape(len(runs), -1)
 
     node, total = np.zeros(len(runs), np.int64), 1
@@ -285,8 +281,12 @@ def _step(trie: Trie, state: np.ndarray, places: np.ndarray, symbols: np.ndarray
     return state, places
 
 
-def count_states(trie: Trie, lang: str, words: list[bytes], max_words: int = MAX_WORDS) -> np.ndarray:
-    """How often each state is reached at the end of a word, over all places of ``words``."""
+def count_states(trie: Trie, lang: str, words: list[bytes], max_words: int = MAX_WORDS,
+                 times: np.ndarray | None = None) -> np.ndarray:
+    """How often each state is reached at the end of a word, over all places of ``words``.
+
+    ``times`` says how often each place counts, if not once.
+    """
     found = np.zeros(len(trie.base), np.int64)
     start = trie.numbers.get(BREAK + lang.encode())
     if start is None:
@@ -295,34 +295,68 @@ def count_states(trie: Trie, lang: str, words: list[bytes], max_words: int = MAX
     numbers = np.fromiter((trie.numbers.get(word, -1) for word in words), np.int64, len(words))
     numbers = np.append(numbers, np.full(max_words, -1))
     symbols = _symbols(numbers).astype(np.int32)
-    places = np.flatnonzero(numbers >= 0)
+    times = np.ones(len(words), np.int64) if times is None else times
+    places = np.flatnonzero(times * (numbers[:len(words)] >= 0))
     state = np.full(len(places), root[0], np.int32)
     for depth in range(max_words):
         known = numbers[places + depth] >= 0
         state, places = _step(trie, state[known], places[known] + depth, symbols)
         places = places - depth
-        found += np.bincount(state, minlength=len(found))
+        found += np.bincount(state, times[places], len(found)).astype(np.int64)
     return found
 
 
-def _trie_rows(max_words: int) -> Callable[[pa.Table], pa.Table]:
-    """The phrases of one trie with the state each ends in, and the trie itself on the first row."""
-    def build(rows: pa.Table) -> pa.Table:
-        trie = build_trie(list(zip(rows["lang"].to_pylist(), rows["phrase"].to_pylist())), max_words)
-        whole = pa.array([pickle.dumps(trie), *[None] * (len(rows) - 1)], pa.binary())
-        return pa.table({"number": rows["number"], "lang": rows["lang"], "phrase": rows["phrase"],
-                         "state": trie.ends, "trie": whole})
-    return build
+def _beginnings(runs: set[str]) -> set[str]:
+    """The runs and all that they begin with, down to two words."""
+    found = set(runs)
+    while runs:
+        runs = {run.rsplit(" ", 1)[0] for run in runs if run.count(" ") > 1} - found
+        found |= runs
+    return found
 
 
-def _state_counter(trie_bytes: bytes, max_words: int) -> Callable:
+def _phrases_of(runs: dict[str, dict[str, int]], min_count: int, max_words: int) -> Iterator[pa.RecordBatch]:
+    """How often each phrase begins the ``runs`` of a language, which are given with their counts.
+
+    All runs with the same start are here, so phrases of that size or more are left out if they are rare.
+    """
+    phrases = [(lang, phrase) for lang, own in runs.items() for phrase in _beginnings(set(own))]
+    trie = build_trie(phrases, max_words)
+    found = np.zeros(len(trie.base), np.int64)
+    for lang, own in runs.items():
+        words = " \n ".join(own).encode().replace(b"\n", BREAK).split(b" ") + [BREAK]
+        sizes = np.fromiter((run.count(" ") + 2 for run in own), np.int64, len(own))
+        times = np.zeros(len(words), np.int64)
+        times[np.cumsum(sizes) - sizes] = list(own.values())
+        found += count_states(trie, lang, words, max_words, times)
+    counts, partial = found[trie.ends].tolist(), start_words(max_words) - 1
+    rows = [(*phrase, n) for phrase, n in zip(phrases, counts) if n >= min_count or phrase[1].count(" ") < partial]
+    langs, texts, counts = zip(*rows) if rows else ([], [], [])
+    yield pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(texts, pa.string()), pa.array(counts, pa.int64())],
+                                     names=["lang", "phrase", "n"])
+
+
+def start_words(max_words: int) -> int:
+    """Runs are dealt to tasks by this many first words."""
+    return max(2, max_words - 1)
+
+
+def _phrase_counter(min_count: int, max_words: int) -> Callable:
+    """Counts for runs that come in the order of their languages and starts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = pickle.loads(trie_bytes)
-        found = np.zeros(len(trie.base), np.int64)
-        for lang, words in _blocks(batches):
-            found += count_states(trie, lang, words, max_words)
-        states = trie.ends[found[trie.ends] > 0]
-        yield pa.RecordBatch.from_arrays([pa.array(states), pa.array(found[states])], names=["state", "n"])
+        runs: dict[str, dict[str, int]] = defaultdict(dict)
+        last, size = None, 0
+        for batch in batches:
+            for lang, start, run, n in zip(*(column.to_pylist() for column in batch.columns)):
+                if size >= TRIE_PHRASES and (lang, start) != last:
+                    yield from _phrases_of(runs, min_count, max_words)
+                    runs.clear()
+                    size = 0
+                runs[lang][run] = n
+                last = lang, start
+                size += 1
+        if runs:
+            yield from _phrases_of(runs, min_count, max_words)
     return count
 
 
@@ -341,8 +375,7 @@ def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     """Word counts and frequent phrases of ``texts(lang, text)``, both as (lang, phrase, n).
 
     The first table holds every word; the second the phrases of 2 to ``max_words`` words
-    that occur ``min_count`` times or more. A frequent phrase takes ``min_count`` places
-    of the corpus, which bounds their number and so the number of tries.
+    that occur ``min_count`` times or more.
     """
     words = stored(texts.mapInArrow(_count_words, "lang string, phrase string, n long, bit long")
                    .groupBy("lang", "phrase").agg(F.sum("n").alias("n"), F.first("bit").alias("bit")), "words")
@@ -350,20 +383,18 @@ def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     pairs = (texts.mapInArrow(_pair_counter(frequent, min_count), "part int, pairs binary, counts binary")
              .groupBy("part").applyInArrow(_frequent_pairs(min_count), "bit long"))
     pair_bits = _bitmap(pairs, F.col("bit"))
-    runs = (texts.mapInArrow(_run_finder(frequent, pair_bits, min_count, max_words), "lang string, phrase string, n long")
-            .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count).select("lang", "phrase"))
-    candidates = stored(runs, "candidates")
-    number = F.pmod(F.xxhash64("lang", "phrase"), F.lit(candidates.count() // TRIE_PHRASES + 1)).cast("int")
-    tries = stored(candidates.withColumn("number", number).groupBy("number").applyInArrow(
-        _trie_rows(max_words), "number int, lang string, phrase string, state long, trie binary"), "tries")
-    counted = []
-    for row in tries.where("trie is not null").select("number").collect():
-        own = tries.where(F.col("number") == row["number"])
-        trie = own.where("trie is not null").select("trie").first()["trie"]  # of about TRIE_PHRASES phrases
-        sums = texts.mapInArrow(_state_counter(bytes(trie), max_words), "state long, n long").groupBy("state").agg(F.sum("n").alias("n"))
-        counted.append(stored(own.select("lang", "phrase", "state").join(sums, "state").select("lang", "phrase", "n"), "phrases"))
-    found = reduce(DataFrame.unionByName, counted) if counted else candidates.withColumn("n", F.lit(0).cast("long"))
-    return words.select("lang", "phrase", "n"), found.where(F.col("n") >= min_count)
+    # a rare run of full length only counts for what it begins with, so its last word is dropped
+    start = F.substring_index("phrase", " ", start_words(max_words))
+    whole = ["lang", "start", "phrase"]
+    runs = (texts.mapInArrow(_run_finder(frequent, pair_bits, max_words), "lang string, phrase string, n long")
+            .repartition("lang", start).withColumn("start", start)
+            .groupBy(*whole).agg(F.sum("n").alias("n"))
+            .withColumn("phrase", F.when(F.col("n") < min_count, F.col("start")).otherwise(F.col("phrase")))
+            .groupBy(*whole).agg(F.sum("n").alias("n"))
+            .repartition("lang", "start").sortWithinPartitions("lang", "start"))  # dealt so already: nothing moves again
+    phrases = (runs.mapInArrow(_phrase_counter(min_count, max_words), "lang string, phrase string, n long")
+               .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
+    return words.select("lang", "phrase", "n"), stored(phrases, "phrases")
 
 
 def collocations(texts: DataFrame, min_count: int = MIN_COUNT, max_words: int = MAX_WORDS,

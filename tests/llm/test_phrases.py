@@ -1,4 +1,5 @@
 import re
+import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -50,6 +51,19 @@ def test_phrases_equal_counts_by_hand(spark, monkeypatch):
     assert phrase_tries.collocations(docs.limit(0)).count() == 0
 
 
+def test_texts_are_read_three_times_however_many_tries(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(phrase_tries, "TRIE_PHRASES", 40)
+
+    def noted(batches):
+        (tmp_path / uuid.uuid4().hex).touch()
+        yield from batches
+
+    docs = spark.createDataFrame(made_up_texts(), "doc_id long, text string, lang string, phrase string").coalesce(1)
+    found = phrase_tries.collocations(docs.select("lang", "text").mapInArrow(noted, "lang string, text string"))
+    assert found.count() > 40
+    assert len(list(tmp_path.iterdir())) == 3
+
+
 def test_double_array_holds_exactly_its_phrases():
     draw = np.random.default_rng(3)
     phrases = sorted({("en", " ".join(f"w{k}" for k in draw.integers(0, 600, draw.integers(2, 5)))) for _ in range(5000)})
