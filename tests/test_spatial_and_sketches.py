@@ -5,6 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from streetlens.llm.components import component_labels
 from streetlens.operators import radius_totals
 from streetlens.operators.clusters import connected_components
 from streetlens.operators.spatial import within_radius
@@ -179,3 +180,14 @@ def test_totals_within_radius_equal_the_joined_rows(spark, monkeypatch):
     want = within_radius(counts, places, F.col("radius")).groupBy("id", "label").agg(F.sum("cnt").alias("total"))
     got = radius_totals.totals_within_radius(counts, places)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr) != []
+
+
+def test_size_estimates_of_components_stay_small_over_many_rounds(spark):
+    ids = random.Random(4).sample(range(300), 300)
+    links = list(zip(ids, ids[1:]))
+    nodes = spark.createDataFrame([(i,) for i in ids], "id long")
+    found = [connected_components(nodes, spark.createDataFrame(links, "src long, dst long")),
+             component_labels(spark.createDataFrame(links, "a long, b long"))]
+    for labels in found:
+        assert {tuple(row) for row in labels.select("id", "component").collect()} == {(i, 0) for i in ids}
+        assert labels._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 2**40
