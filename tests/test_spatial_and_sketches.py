@@ -2,7 +2,9 @@
 
 import math
 import random
+from collections import Counter
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from streetlens.llm.components import component_labels
@@ -182,6 +184,46 @@ def test_totals_within_radius_equal_the_joined_rows(spark, monkeypatch):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr) != []
 
 
+def test_radius_totals_measure_only_nodes_near_the_edge_of_a_circle(monkeypatch):
+    measured = []
+    exact = radius_totals.haversine_array
+
+    def counted(*points):
+        distances = exact(*points)
+        measured.append(distances.size)
+        return distances
+
+    monkeypatch.setattr(radius_totals, "haversine_array", counted)
+    draw = random.Random(5)
+    nodes = [{"latitude": 54.58 + draw.random() / 50, "longitude": -5.94 + draw.random() / 50,
+              "labels": [{"label": str(i % 3), "cnt": i % 4 + 1}]} for i in range(1000)]
+    places = [{"id": i, "probe_lat": 54.585 + draw.random() / 100, "probe_lng": -5.935 + draw.random() / 100,
+               "radius": (0.0, 250.0, 500.0, 1000.0, 3e7)[i % 5]} for i in range(100)]
+    got = Counter()
+    for batch in radius_totals._totals(iter([pa.RecordBatch.from_pylist([{"nodes": nodes, "places": places}])])):
+        for row in batch.to_pylist():
+            got.update({(row["id"], t["label"]): t["total"] for t in row["totals"]})
+    assert sum(measured) < len(nodes) * len(places) / 2
+
+    want = Counter()
+    for place in places:
+        for node in nodes:
+            if hav(place["probe_lat"], place["probe_lng"], node["latitude"], node["longitude"]) <= place["radius"]:
+                want[place["id"], node["labels"][0]["label"]] += node["labels"][0]["cnt"]
+    assert got == want
+
+
+def test_total_maps_add_up_over_cells_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(radius_totals, "BLOCK_ROWS", 30)
+    counts = spark.range(900).select((54.57 + F.col("id") % 30 / 500).alias("latitude"), (-5.97 + F.floor(F.col("id") / 30) / 500).alias("longitude"),
+                                     (F.col("id") % 7).cast("string").alias("label"), (F.col("id") % 5 + 1).alias("cnt"))
+    places = spark.createDataFrame([(i, 54.58 + i / 1000, -5.95 + i / 900, 700 * (i % 4)) for i in range(40)],
+                                   "id long, probe_lat double, probe_lng double, radius int")
+    maps = radius_totals.total_maps_within_radius(counts, places)
+    got = [(row["id"], label, total) for row in maps.collect() for label, total in row["totals"].items()]
+    assert sorted(got) == sorted(map(tuple, radius_totals.totals_within_radius(counts, places).collect())) != []
+
+
 def test_size_estimates_of_components_stay_small_over_many_rounds(spark):
     ids = random.Random(4).sample(range(40), 40)
     links = list(zip(ids, ids[1:]))
