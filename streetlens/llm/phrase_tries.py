@@ -41,6 +41,7 @@ BITMAP_BITS = 27
 PAIR_BITS = 40  # of a pair's hash
 PART_BITS = 12  # the first of them, which deal pairs to tasks
 HELD_PAIRS = 4_000_000
+PAIR_TASKS = 4  # runs that begin with the same two words go to at most so many tasks
 NO_LANGUAGE = "und"
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -337,7 +338,7 @@ def _phrases_of(runs: dict[str, dict[str, int]], min_count: int, max_words: int)
 
 
 def start_words(max_words: int) -> int:
-    """Runs are dealt to tasks by this many first words."""
+    """All runs that share this many first words are counted together."""
     return max(2, max_words - 1)
 
 
@@ -385,13 +386,16 @@ def phrase_counts(texts: DataFrame, min_count: int = MIN_COUNT, max_words: int =
     pair_bits = _bitmap(pairs, F.col("bit"))
     # a rare run of full length only counts for what it begins with, so its last word is dropped
     start = F.substring_index("phrase", " ", start_words(max_words))
-    whole = ["lang", "start", "phrase"]
+    # every task counts the beginnings of its own runs, so those of one pair of words stay in few tasks
+    task = F.xxhash64(F.substring_index("phrase", " ", 2), F.pmod(F.xxhash64(start), F.lit(PAIR_TASKS)))
+    whole = ["lang", "task", "start", "phrase"]
     runs = (texts.mapInArrow(_run_finder(frequent, pair_bits, max_words), "lang string, phrase string, n long")
-            .repartition("lang", start).withColumn("start", start)
+            .repartition("lang", task).withColumns({"task": task, "start": start})
             .groupBy(*whole).agg(F.sum("n").alias("n"))
             .withColumn("phrase", F.when(F.col("n") < min_count, F.col("start")).otherwise(F.col("phrase")))
             .groupBy(*whole).agg(F.sum("n").alias("n"))
-            .repartition("lang", "start").sortWithinPartitions("lang", "start"))  # dealt so already: nothing moves again
+            .repartition("lang", "task").sortWithinPartitions("lang", "start")  # dealt so already: nothing moves again
+            .select("lang", "start", "phrase", "n"))
     phrases = (runs.mapInArrow(_phrase_counter(min_count, max_words), "lang string, phrase string, n long")
                .groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count))
     return words.select("lang", "phrase", "n"), stored(phrases, "phrases")

@@ -3,6 +3,7 @@ import uuid
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from streetlens.llm import phrase_tries
 
@@ -76,3 +77,29 @@ def test_double_array_holds_exactly_its_phrases():
     found = phrase_tries.count_states(trie, "en", words)[trie.ends]
     assert found.tolist() == [expected[phrase] for _, phrase in phrases]
     assert not phrase_tries.count_states(trie, "fr", words).any()
+
+
+def test_beginnings_of_runs_are_counted_in_few_tasks(spark, monkeypatch, tmp_path):
+    counter = phrase_tries._phrase_counter
+
+    def noted(*args):
+        def count(batches):
+            for batch in counter(*args)(batches):
+                (tmp_path / uuid.uuid4().hex).write_text("\n".join(batch.column("phrase").to_pylist()))
+                yield batch
+        return count
+
+    monkeypatch.setattr(phrase_tries, "_phrase_counter", noted)
+    monkeypatch.setattr(phrase_tries, "stored", lambda df, label: df.localCheckpoint())
+    text = ". ".join(f"new york w{i}" for i in range(200)) + ". "
+    texts = spark.createDataFrame([("en", text * 2)], "lang string, text string").select("lang", F.encode("text", "utf-8").alias("text"))
+    merged = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        _, phrases = phrase_tries.phrase_counts(texts, min_count=2)
+        found = {row["phrase"]: row["n"] for row in phrases.collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", merged)
+    assert found == {"new york": 400} | {f"new york w{i}": 2 for i in range(200)} | {f"york w{i}": 2 for i in range(200)}
+    counted = Counter(phrase for file in tmp_path.iterdir() for phrase in file.read_text().split("\n"))
+    assert 1 <= counted["new york"] <= phrase_tries.PAIR_TASKS
