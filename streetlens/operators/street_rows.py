@@ -28,7 +28,8 @@ def split_fields(line: Column) -> Column:
     """Array of the line's fields under the feed's quoting rule."""
     pieces = F.split(line, '"', -1)
     marked = F.transform(pieces, lambda p, i: F.when(i % 2 == 0, F.replace(p, F.lit(","), F.lit("\n"))).otherwise(p))
-    return F.transform(F.split(F.array_join(marked, ""), "\n", -1), trim_controls)
+    separated = F.when(F.contains(line, F.lit('"')), F.array_join(marked, "")).otherwise(F.replace(line, F.lit(","), F.lit("\n")))
+    return F.transform(F.split(separated, "\n", -1), trim_controls)
 
 
 def field(fields: Column, i: int) -> Column:

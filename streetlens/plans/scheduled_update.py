@@ -11,9 +11,10 @@ from ..sinks.crimes_table import write_crimes_table
 from ..sinks.pending import clear_pending, finish_pending
 from ..sinks.store import Store, read_crimes_table
 from ..sources.api_payloads import quarantine
-from .api_ingest import UPSERT_API_INCIDENTS_SQL, upsert_into_store
+from ..sources.street_files import latest_month_lines
+from .api_ingest import UPSERT_API_INCIDENTS_SQL, spread, upsert_into_store
 from .common import tables
-from .street_ingest import NORMALISE_STREET_ROWS_SQL, PLAN_MONTH_LOADS_SQL, load_months, plan_month_loads
+from .street_ingest import NORMALISE_STREET_ROWS_SQL, PLAN_MONTH_LOADS_SQL, load_months, plan_month_loads, stored_decisions
 
 
 def scheduled_update(availability: DataFrame, lines: DataFrame, payloads: DataFrame, store: Store, scraped_at=None) -> DataFrame:
@@ -26,11 +27,12 @@ def scheduled_update(availability: DataFrame, lines: DataFrame, payloads: DataFr
     """
     spark = lines.sparkSession
     unfinished = finish_pending(spark, store)
-    plan = plan_month_loads(availability, lines, read_crimes_table(spark, store.crimes))
+    checked = stored_decisions(latest_month_lines(lines))
+    plan = plan_month_loads(availability, lines, read_crimes_table(spark, store.crimes), checked=checked)
     months = {row["source_month"] for row in plan.where(F.col("action").isin("load", "reload")).collect()} | set(unfinished)
     if months:
         chosen = spark.createDataFrame([(month,) for month in sorted(months)], "source_month string")
-        load_months(lines, chosen, store, scraped_at, keep_query_rows=True)
+        load_months(lines, chosen, store, scraped_at, keep_query_rows=True, checked=checked)
         clear_pending(spark, store)
 
     ids = payloads.select("payload_id").distinct()
@@ -38,7 +40,7 @@ def scheduled_update(availability: DataFrame, lines: DataFrame, payloads: DataFr
     unnamed = F.col("persistent_id").isNull() & F.col("payload_id").isNotNull()
     others = stored.where(~unnamed).unionByName(stored.where(unnamed).join(ids, "payload_id", "left_anti"))
     upsert_into_store(others, payloads, store)
-    merge_payload_table(quarantine(payloads), ids, store.api_quarantine)
+    merge_payload_table(quarantine(spread(payloads)), ids, store.api_quarantine)
     return read_crimes_table(spark, store.crimes)
 
 

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import is_strict_month
 from ..functions.text import trim_controls
+from ..llm.tables import stored
 from ..operators.broadcast import broadcast_if_small
 from ..operators.street_rows import (normalise_street_rows, split_street_rows, street_rows_pipeline,
                                      validate_street_rows)
 from ..schemas import AUDIT_DISTRICT, BULK_ENDPOINT_PREFIX, CRIMES_COLUMNS, REJECTS_SCHEMA, SCRAPE_RUNS_SCHEMA, STREET_FILE_SUFFIX
-from ..session import cut_lineage, fresh_dir
+from ..session import fresh_dir
 from ..sinks.audit import append_audit, audit_row, now_utc
 from ..sinks.crimes_table import write_crimes_table
 from ..sinks.csv_export import export_csv
@@ -79,6 +80,12 @@ def validated_month_lines(lines: DataFrame, suffix: str = STREET_FILE_SUFFIX) ->
     return validate_street_rows(split_street_rows(latest_month_lines(lines, suffix=suffix)))
 
 
+def stored_decisions(month_lines: DataFrame) -> DataFrame:
+    """Split and validated data lines, written once for all that reads them; only rejected ones keep their text."""
+    checked = validate_street_rows(split_street_rows(month_lines, keep_line=True))
+    return stored(checked.withColumn("line", F.when(F.col("status") == "rejected", F.col("line"))), "checked_lines")
+
+
 def validation_counts(validated: DataFrame) -> DataFrame:
     """Per month: data_lines, accepted, rejected."""
     return validated.groupBy("source_month").agg(
@@ -89,13 +96,14 @@ def validation_counts(validated: DataFrame) -> DataFrame:
 
 def load_months(lines: DataFrame, months: DataFrame, store: Store, scraped_at=None,
                 suffix: str = STREET_FILE_SUFFIX, audit: bool = True,
-                files: DataFrame | None = None, output: str = "table", keep_query_rows: bool = False) -> list[tuple]:
+                files: DataFrame | None = None, output: str = "table", keep_query_rows: bool = False,
+                checked: DataFrame | None = None) -> list[tuple]:
     """Load the latest issue of each listed month into the store.
 
     ``output`` is 'table', 'csv' or 'both'; exports alone leave no audit rows.
     With ``keep_query_rows``, rows of the query feed stay in the table's reloaded months; call
     ``clear_pending`` afterwards. Returns the audit rows. ``files`` overrides which file each month is loaded
-    from (archive, member, source_month).
+    from (archive, member, source_month); ``checked`` gives their ``stored_decisions`` if these exist already.
     """
     if output not in MODES:
         raise ValueError(f"output must be one of {MODES}")
@@ -104,13 +112,14 @@ def load_months(lines: DataFrame, months: DataFrame, store: Store, scraped_at=No
     month_list = sorted(r["source_month"] for r in months.select("source_month").distinct().collect())
     if not month_list:
         return []
-    if files is None:
+    if files is None and checked is None:
         files = latest_issue_files(lines, suffix)
 
     def load(some: list[str]) -> list[tuple]:
         started = now_utc()
-        accepted = _load(month_file_lines(lines, files.where(F.col("source_month").isin(some))),
-                         some, store, scraped_at, output, keep_query_rows)
+        wanted = F.col("source_month").isin(some)
+        decisions = stored_decisions(month_file_lines(lines, files.where(wanted))) if checked is None else checked.where(wanted)
+        accepted = _load(decisions, some, store, scraped_at, output, keep_query_rows)
         completed = now_utc()
         return [audit_row(m, started, completed, "SUCCESS", accepted.get(m, 0)) for m in some]
 
@@ -131,12 +140,9 @@ def load_months(lines: DataFrame, months: DataFrame, store: Store, scraped_at=No
     return rows
 
 
-def _load(month_lines: DataFrame, months: list[str], store: Store, scraped_at, output: str,
+def _load(checked: DataFrame, months: list[str], store: Store, scraped_at, output: str,
           keep_query_rows: bool = False) -> dict[str, int]:
-    """Parse and deliver the lines of some months; returns the accepted lines per month."""
-    # validated lines are materialised once in the checkpoint folder: the outputs,
-    # the reject quarantine and the counts all read them from there
-    checked = cut_lineage(validate_street_rows(split_street_rows(month_lines, keep_line=True)))
+    """Deliver the validated lines of some months; returns the accepted lines per month."""
     accepted = normalise_street_rows(checked.where("status = 'accepted'"), scraped_at).select(*CRIMES_COLUMNS)
     if output != "csv" and keep_query_rows:
         replace_street_rows(accepted, store, months)
@@ -290,15 +296,18 @@ def reload_revised_months(lines: DataFrame, store: Store, scraped_at=None,
 
 
 def plan_month_loads(availability: DataFrame, lines: DataFrame, crimes: DataFrame,
-                     suffix: str = STREET_FILE_SUFFIX) -> DataFrame:
+                     suffix: str = STREET_FILE_SUFFIX, checked: DataFrame | None = None) -> DataFrame:
     """What to do with each month that the feed lists as available.
 
     A month without stored rows of street files is loaded once its latest issue has accepted
     lines and waits until then; a stored month is loaded again if a later issue has landed.
+    ``checked`` gives the validated lines of the latest issues if these exist already.
     """
+    if checked is None:
+        checked = validated_month_lines(lines, suffix)
     listed = available_months(availability).where(is_strict_month("month")).select(F.col("month").alias("source_month")).distinct()
     issues = (latest_issue_files(lines, suffix).select("source_month", "published_at")
-              .join(validation_counts(validated_month_lines(lines, suffix)), "source_month", "left"))
+              .join(validation_counts(checked), "source_month", "left"))
     stored = (crimes.where(F.col("source_endpoint").startswith(BULK_ENDPOINT_PREFIX)).groupBy("source_month")
               .agg(F.count(F.lit(1)).alias("stored"), F.max("scraped_at").alias("loaded_at")))
     found = F.col("accepted") > 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streetlens.plans import region_reports
 from streetlens.plans.street_ingest import plan_month_loads
 from streetlens.schemas import CRIMES_SCHEMA, TABLE_DDL
-from streetlens.sources.api_payloads import payload_status, split_elements
+from streetlens.sources.api_payloads import payload_status, quarantine, read_api_incidents, split_elements
 
 DAY, LOADED = dt.date(2024, 1, 1), dt.datetime(2024, 2, 1)
 
@@ -88,3 +88,11 @@ def test_large_arrays_are_split_before_parsing(spark):
     answers = payload_status(spark.createDataFrame([(i, 200, body) for i, body in enumerate(bodies)], "n int, http_status int, body string"))
     assert [r.status for r in answers.orderBy("n").collect()] == [
         "usable", "usable", "invalid_json", "invalid_json", "invalid_json", "not_array", "empty", "empty"]
+
+
+def test_bodies_are_parsed_once(spark):
+    rows = spark.createDataFrame([(1, 200, '[{"id":1}]'), (2, 200, "[")], "payload_id long, http_status int, body string") \
+        .withColumn("fetched_at", F.lit(LOADED))
+    for found, payload in ((read_api_incidents(rows), 1), (quarantine(rows), 2)):
+        assert [r.payload_id for r in found.collect()] == [payload]
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("parseJson(concat(") == 1
